@@ -47,6 +47,19 @@ class LenientBatch:
         """Rows with the staging columns only."""
         return self.get(name).select(*S.STAGING_BY_NAME[name].column_names)
 
+    def materialize(self, folder: str) -> "LenientBatch":
+        """Write every unpacked table once under ``folder`` and read from there on.
+
+        The checks and the final append each read a table several times;
+        writing it once keeps each read a plain scan instead of a re-unpack.
+        """
+        spark = self.events.sparkSession
+        for t in S.STAGING:
+            path = f"{folder}/{t.name}"
+            self.get(t.name).write.parquet(path)
+            self._cache[t.name] = spark.read.parquet(path)
+        return self
+
 
 def lenient_staging(log: DataFrame) -> TableGetter:
     """Stored staging tables computed from a log, tolerating unfit values."""
@@ -59,7 +72,7 @@ def check_primary_key(batch: LenientBatch, stored: TableGetter) -> DataFrame:
 
     One row per table and lower-cased key value, with its batch row count
     and whether stored rows hold it. Stored keys are first narrowed to the
-    batch's keys (a semi join), so only matching keys leave the stored side.
+    batch's keys (an inner join), so only matching keys leave the stored side.
     """
     keyed = [t for t in S.STAGING if t.key]
     batch_keys = union_all(
@@ -82,7 +95,7 @@ def check_primary_key(batch: LenientBatch, stored: TableGetter) -> DataFrame:
         ]
     )
     hits = (
-        stored_keys.join(counts.select("table_name", "key_value"), ["table_name", "key_value"], "left_semi")
+        stored_keys.join(counts.select("table_name", "key_value"), ["table_name", "key_value"], "inner")
         .distinct()
         .withColumn("already_stored", F.lit(True))
     )
@@ -120,10 +133,19 @@ def check_foreign_key(batch: LenientBatch, stored: TableGetter, dims: TableGette
         sources = [dims(parent)] if parent in S.DIMENSIONS else [stored(parent), batch.get(parent)]
         for src in sources:
             parents.append(src.select(F.lit(parent).alias("parent"), F.col(key).alias("value")))
+    # Inner and outer joins (not semi or anti joins) keep Catalyst from
+    # copying the other side into every branch of these unions.
     wanted = refs.select("parent", "value").distinct()
-    known = union_all(parents).join(wanted, ["parent", "value"], "left_semi").distinct()
-    return refs.join(known, ["parent", "value"], "left_anti").select(
-        "table_name", "source_event_id", "column_name", "value"
+    known = (
+        union_all(parents)
+        .join(wanted, ["parent", "value"], "inner")
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    return (
+        refs.join(known, ["parent", "value"], "left")
+        .where(F.col("_known").isNull())
+        .select("table_name", "source_event_id", "column_name", "value")
     )
 
 

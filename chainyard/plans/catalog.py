@@ -7,14 +7,21 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainyard import schemas as S
 from chainyard.operators import events as E
 from chainyard.operators import quality as Q
 from chainyard.operators import staging as ST
+from chainyard.plans import adhoc as A
+from chainyard.plans import jobs as J
 from chainyard.plans.model import LazyWarehouse
-from chainyard.session import scratch_root
+from chainyard.session import fresh_folder, scratch_root
 from chainyard.sources.tables import InputFolder
+from chainyard.sources.warehouse import Warehouse
 
 
 def lazy_warehouse(spark: SparkSession, data_dir: str) -> LazyWarehouse:
@@ -189,7 +196,9 @@ class FeedContext:
         return Q.lenient_staging(self.log)
 
     def batch(self) -> Q.LenientBatch:
-        return Q.LenientBatch(self.batch_events(), self.stored())
+        return Q.LenientBatch(self.batch_events(), self.stored()).materialize(
+            fresh_folder(self.inputs.spark, "batch")
+        )
 
     def dims(self):
         return LazyWarehouse(self.inputs.table, self.log).get
@@ -244,3 +253,131 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_payload_keys(FeedContext(spark, data_dir).batch_events())
+
+
+# Jobs, each run against a fresh warehouse under the session's scratch folder.
+def _warehouse(spark: SparkSession, data_dir: str, seed: bool) -> tuple[Warehouse, InputFolder]:
+    inputs = InputFolder(spark, data_dir)
+    wh = Warehouse(
+        spark,
+        fresh_folder(spark, "warehouse"),
+        seed_log=f"{inputs.folder}/event_log.parquet" if seed else None,
+    )
+    wh.create_tables()
+    return wh, inputs
+
+
+def _master_dims(inputs: InputFolder):
+    return LazyWarehouse(inputs.table, inputs.event_log()).get
+
+
+def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create every warehouse table twice over (the second run creates nothing) and list them."""
+    wh, _ = _warehouse(spark, data_dir, seed=False)
+    again = wh.create_tables()
+    if again:
+        raise RuntimeError(f"table creation is not repeatable: {again}")
+    return J.table_listing(wh)
+
+
+def load_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, inputs = _warehouse(spark, data_dir, seed=False)
+    return J.load_master_data(wh, inputs.table)
+
+
+def backfill_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, inputs = _warehouse(spark, data_dir, seed=False)
+    return J.backfill_events(wh, inputs.feed_lines())
+
+
+def ingest_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, inputs = _warehouse(spark, data_dir, seed=True)
+    return J.ingest_new_events(wh, inputs.feed_lines()).appended
+
+
+def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, inputs = _warehouse(spark, data_dir, seed=True)
+    return J.stage_events(wh, _master_dims(inputs))
+
+
+def pending_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events left pending after staging the whole log (all staged types if staging fails)."""
+    wh, inputs = _warehouse(spark, data_dir, seed=True)
+    try:
+        J.stage_events(wh, _master_dims(inputs))
+    except J.StagingRejected:
+        return wh.event_log().filter(F.col("event_type").isin(*S.STAGED_EVENT_TYPES))
+    return J.pending_events(wh)
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, inputs = _warehouse(spark, data_dir, seed=True)
+    dims = _master_dims(inputs)
+    J.stage_events(wh, dims)
+    return J.refresh_marts(wh, lambda n: dims(n) if n in S.DIMENSIONS else wh.table(n))
+
+
+def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the stored log first, then run one daily cycle over the feed."""
+    wh, inputs = _warehouse(spark, data_dir, seed=True)
+    dims = _master_dims(inputs)
+    J.stage_events(wh, dims)
+    return J.daily_incremental_run(wh, inputs.feed_lines(), dims)
+
+
+def initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, inputs = _warehouse(spark, data_dir, seed=False)
+    return J.initial_build(wh, inputs.table, inputs.feed_lines())
+
+
+def check_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    lazy = lazy_warehouse(spark, data_dir)
+    return J.mart_key_violations({m: lazy.mart(m, check_key=False) for m in S.MART_NAMES})
+
+
+def upsert_sales_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the mart as of mid-2024 with the mart over the whole log, as a new version."""
+    inputs = InputFolder(spark, data_dir)
+    log = inputs.event_log()
+    cutoff = F.lit("2024-07-01 00:00:00").cast("timestamp")
+    existing = LazyWarehouse(inputs.table, log.filter(F.col("timestamp") < cutoff)).mart("mart_sales_revenue")
+    fresh = LazyWarehouse(inputs.table, log).mart("mart_sales_revenue")
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    wh.create_tables()
+    return J.upsert_sales_revenue(wh, existing, fresh)
+
+
+# Ad hoc queries.
+def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed in March 2024 (UTC dates, both ends inclusive)."""
+    orders = lazy_warehouse(spark, data_dir).get("stg_orders")
+    return A.filter_date_range(orders, "order_date", "2024-03-01", "2024-03-31")
+
+
+def run_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, payments and open balance per region and month of 2024, by parameterised SQL."""
+    lazy = lazy_warehouse(spark, data_dir)
+    return A.run_query(
+        spark, A.REVENUE_BY_REGION_SQL, {"year": 2024},
+        {"mart_sales_revenue": lazy.mart("mart_sales_revenue")},
+    )
+
+
+def customer_month_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer-month mart for June 2024."""
+    lazy = lazy_warehouse(spark, data_dir)
+    return A.run_query(
+        spark, A.CUSTOMER_MONTH_SQL, {"year": 2024, "month": 6},
+        {"mart_orders_by_customer_month": lazy.mart("mart_orders_by_customer_month")},
+    )
+
+
+def forecast_period_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly forecast against actual from January to June 2024."""
+    lazy = lazy_warehouse(spark, data_dir)
+    return A.run_query(
+        spark,
+        A.FORECAST_PERIOD_SQL,
+        {"period_type": "month", "period_from": dt.date(2024, 1, 1), "period_to": dt.date(2024, 6, 30)},
+        {"mart_forecast_vs_actual": lazy.mart("mart_forecast_vs_actual")},
+    )
