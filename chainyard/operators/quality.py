@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +27,33 @@ class LenientBatch:
     the batch itself, as staging would keep them.
     """
 
-    def __init__(self, events: DataFrame, stored: TableGetter | None = None):
+    def __init__(
+        self,
+        events: DataFrame,
+        stored: TableGetter | None = None,
+        names: list[str] | None = None,
+    ):
         self.events = events
         self.stored = stored
+        # Tables whose event type occurs in the batch; the others are empty.
+        self.names = list(names) if names is not None else [t.name for t in S.STAGING]
         self._cache: dict[str, DataFrame] = {}
 
+    @property
+    def tables(self) -> list[S.StagingTable]:
+        return [t for t in S.STAGING if t.name in self.names]
+
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             table = S.STAGING_BY_NAME[name]
             rows = unpack_lenient(self.events, table)
             if name == "stg_payments":
-                invoices = self.get("stg_invoices").select("invoice_id")
+                sources = []
+                if "stg_invoices" in self.names:
+                    sources.append(self.get("stg_invoices").select("invoice_id"))
                 if self.stored is not None:
-                    invoices = invoices.unionByName(self.stored("stg_invoices").select("invoice_id"))
+                    sources.append(self.stored("stg_invoices").select("invoice_id"))
+                invoices = union_all(sources)
                 rows = keep_invoiced_payments(rows, invoices.where(F.col("invoice_id").isNotNull()))
             self._cache[name] = rows
         return self._cache[name]
@@ -47,6 +62,21 @@ class LenientBatch:
         """Rows with the staging columns only."""
         return self.get(name).select(*S.STAGING_BY_NAME[name].column_names)
 
+    def persist(self) -> "LenientBatch":
+        """Keep every unpacked table in executor storage (memory, spilling to disk).
+
+        The first action computes them all in one job; the checks and the
+        appends then read the stored blocks. Only safe over an input that a
+        recomputation reproduces, such as a written pending set.
+        """
+        for t in self.tables:
+            self._cache[t.name] = self.get(t.name).persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        for df in self._cache.values():
+            df.unpersist()
+
     def materialize(self, folder: str) -> "LenientBatch":
         """Write every unpacked table once under ``folder`` and read from there on.
 
@@ -54,7 +84,7 @@ class LenientBatch:
         writing it once keeps each read a plain scan instead of a re-unpack.
         """
         spark = self.events.sparkSession
-        for t in S.STAGING:
+        for t in self.tables:
             path = f"{folder}/{t.name}"
             self.get(t.name).write.parquet(path)
             self._cache[t.name] = spark.read.parquet(path)
@@ -74,7 +104,9 @@ def check_primary_key(batch: LenientBatch, stored: TableGetter) -> DataFrame:
     and whether stored rows hold it. Stored keys are first narrowed to the
     batch's keys (an inner join), so only matching keys leave the stored side.
     """
-    keyed = [t for t in S.STAGING if t.key]
+    keyed = [t for t in batch.tables if t.key]
+    if not keyed:
+        return _empty(batch, "table_name string, key_value string, batch_count bigint, already_stored boolean")
     batch_keys = union_all(
         [
             batch.get(t.name).select(
@@ -114,23 +146,36 @@ def check_foreign_key(batch: LenientBatch, stored: TableGetter, dims: TableGette
     parent keys are narrowed to the referenced values and one anti join
     finds the missing ones.
     """
-    refs = union_all(
-        [
+    frames = []
+    for t in batch.tables:
+        refs_of = S.references_of(t)
+        if not refs_of:
+            continue
+        pairs = F.array(
+            *[
+                F.struct(
+                    F.lit(column).alias("column_name"),
+                    F.col(column).alias("value"),
+                    F.lit(parent).alias("parent"),
+                )
+                for column, parent, _ in refs_of
+            ]
+        )
+        frames.append(
             batch.get(t.name).select(
-                F.lit(t.name).alias("table_name"),
-                F.col("source_event_id"),
-                F.lit(column).alias("column_name"),
-                F.col(column).alias("value"),
-                F.lit(parent).alias("parent"),
+                F.lit(t.name).alias("table_name"), "source_event_id", F.inline(pairs)
             )
-            for t in S.STAGING
-            for column, parent, _ in S.references_of(t)
-        ]
-    ).where(F.col("value").isNotNull())
+        )
+    if not frames:
+        frames = [_empty(batch, "table_name string, source_event_id bigint, column_name string, value string, parent string")]
+    refs = union_all(frames).where(F.col("value").isNotNull())
     parents = []
     for parent in sorted({p for t in S.STAGING for _, p, _ in S.references_of(t)}):
         key = S.DIMENSION_KEYS.get(parent) or S.STAGING_BY_NAME[parent].key
-        sources = [dims(parent)] if parent in S.DIMENSIONS else [stored(parent), batch.get(parent)]
+        if parent in S.DIMENSIONS:
+            sources = [dims(parent)]
+        else:
+            sources = [stored(parent)] + ([batch.get(parent)] if parent in batch.names else [])
         for src in sources:
             parents.append(src.select(F.lit(parent).alias("parent"), F.col(key).alias("value")))
     # Inner and outer joins (not semi or anti joins) keep Catalyst from
@@ -149,9 +194,19 @@ def check_foreign_key(batch: LenientBatch, stored: TableGetter, dims: TableGette
     )
 
 
+def _empty(batch: LenientBatch, ddl: str) -> DataFrame:
+    return batch.events.sparkSession.createDataFrame([], ddl)
+
+
 def _findings(batch: LenientBatch) -> DataFrame:
     frames = []
-    for t in S.STAGING:
+    if not batch.tables:
+        return _empty(
+            batch,
+            "table_name string, source_event_id bigint, _is_object boolean, _payload string, "
+            "column_name string, unfit boolean, missing boolean, raw_value string",
+        )
+    for t in batch.tables:
         rows = batch.get(t.name)
         frames.append(
             rows.select(

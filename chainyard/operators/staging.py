@@ -7,7 +7,7 @@ timestamp into its time column and its event_id into ``source_event_id``.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,7 +148,18 @@ def route_events(log: DataFrame) -> DataFrame:
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """UNION ALL of frames with the same columns in the same order.
+
+    Frames are combined pairwise as a balanced tree, so building a union of
+    n frames analyses O(n log n) plan nodes instead of O(n^2).
+    """
+    frames = list(frames)
+    while len(frames) > 1:
+        paired = [a.union(b) for a, b in zip(frames[0::2], frames[1::2])]
+        if len(frames) % 2:
+            paired.append(frames[-1])
+        frames = paired
+    return frames[0]
 
 
 # One function per staging table, named as the table.

@@ -93,13 +93,18 @@ class IngestResult:
     late_rows: int
 
 
-def ingest_new_events(wh: Warehouse, feed: DataFrame) -> IngestResult:
+def ingest_new_events(wh: Warehouse, feed: DataFrame, select_files: bool = True) -> IngestResult:
     """Append feed records newer than the log's mark, from well-named daily files.
 
-    Kept and late counts are observed during the single write pass.
+    With ``select_files=False`` every file of ``feed`` is read (the caller
+    chose them). Kept and late counts are observed during the single write
+    pass.
     """
     mark = wh.mark()
-    selected = E.select_daily_files(feed.select("file_name"), mark)
+    if select_files:
+        selected = E.select_daily_files(feed.select("file_name"), mark)
+    else:
+        selected = feed.select("file_name").distinct()
     outcomes = E.line_outcomes(feed, mark, selected)
     seen = Observation("feed_outcomes")
     outcomes = outcomes.observe(
@@ -131,10 +136,12 @@ def stage_events(wh: Warehouse, dims: TableGetter | None = None, scratch: str |
     """Stage all pending events, validated all-or-nothing; report rows inserted per table.
 
     The pending set is written once to a scratch folder partitioned by
-    event type (each staging table then reads only its own type). All five
-    checks run as one union and one action before the first write; any
-    violation raises :class:`StagingRejected` with nothing written. Tables
-    are appended parents first.
+    event type (each staging table then reads only its own type), so it
+    cannot change while the tables it is compared with grow. The unpacked
+    tables are cached; all five checks run as one union and one action
+    before the first write, and any violation raises
+    :class:`StagingRejected` with nothing written. Tables are appended
+    parents first.
     """
     spark = wh.spark
     dims = dims or wh.table
@@ -145,15 +152,22 @@ def stage_events(wh: Warehouse, dims: TableGetter | None = None, scratch: str |
         "event_id", "timestamp", "event_type", "payload"
     )
     stored = wh.read_append
-    batch = Q.LenientBatch(events, stored).materialize(f"{scratch}/unpacked")
-    problems = Q.violations(batch, events, stored, dims)
-    sample = problems.limit(20).collect()
-    if sample:
-        raise StagingRejected(problems, sample, problems.count())
-    run_id = f"{uuid.uuid4().hex[:16]}"
-    counts = []
-    for name in S.STAGING_WRITE_ORDER:
-        counts.append((name, wh.append(name, batch.staged(name), run_id)))
+    # At most seventeen type names reach the driver; tables of absent types stay untouched.
+    present = {r["event_type"] for r in events.select("event_type").distinct().collect()}
+    names = [t.name for t in S.STAGING if t.event_type in present]
+    batch = Q.LenientBatch(events, stored, names).persist()
+    try:
+        problems = Q.violations(batch, events, stored, dims)
+        sample = problems.limit(20).collect()
+        if sample:
+            raise StagingRejected(problems, sample, problems.count())
+        run_id = f"{uuid.uuid4().hex[:16]}"
+        counts = []
+        for name in S.STAGING_WRITE_ORDER:
+            rows = wh.append(name, batch.staged(name), run_id) if name in names else 0
+            counts.append((name, rows))
+    finally:
+        batch.unpersist()
     order = {t.name: i for i, t in enumerate(S.STAGING)}
     counts.sort(key=lambda c: order[c[0]])
     return _report(spark, counts, ("table_name", "rows_inserted"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,8 +122,10 @@ class Warehouse:
         """
         schema = _schema_of(table)
         tmp = f"{self.path(table)}/_tmp-{uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(tmp)
-        rows = self.spark.read.parquet(tmp).count()
+        seen = Observation(f"append_{table}")
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        typed.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(tmp)
+        rows = int(seen.get["rows"])
         if rows:
             self.fs.rename(tmp, f"{self.path(table)}/batch={batch_id}")
         return rows
