@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,8 +97,7 @@ def ingest_new_events(wh: Warehouse, feed: DataFrame, select_files: bool = True)
     """Append feed records newer than the log's mark, from well-named daily files.
 
     With ``select_files=False`` every file of ``feed`` is read (the caller
-    chose them). Kept and late counts are observed during the single write
-    pass.
+    chose them). Returns the appended rows and the kept and late counts.
     """
     mark = wh.mark()
     if select_files:
@@ -106,14 +105,9 @@ def ingest_new_events(wh: Warehouse, feed: DataFrame, select_files: bool = True)
     else:
         selected = feed.select("file_name").distinct()
     outcomes = E.line_outcomes(feed, mark, selected)
-    seen = Observation("feed_outcomes")
-    outcomes = outcomes.observe(
-        seen,
-        F.count(F.when(F.col("selected") & (F.col("reason") == E.LATE), F.lit(1))).alias("late"),
-    )
     records = E.new_log_records(E.kept_records(outcomes), mark.max_event_id)
     rows, folder = wh.append_log(records.select("event_id", "timestamp", "event_type", "payload"))
-    late = int(seen.get.get("late", 0) or 0)
+    late = outcomes.filter(F.col("selected") & (F.col("reason") == E.LATE)).count()
     return IngestResult(wh.read_batch("event_log", folder), rows, late)
 
 
