@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chainyard import schemas as S
 from chainyard.functions.guards import fail_when, fence
 from chainyard.functions.payload import typed_member, with_members
+from chainyard.functions.text import UUID_PATTERN
 
 _OBJECT_TEXT = r"^\s*\{"
 
@@ -230,3 +231,24 @@ def stg_payments(events: DataFrame, invoices: DataFrame | None = None) -> DataFr
 
 def stg_reorders(events: DataFrame) -> DataFrame:
     return stage_table(events, "stg_reorders")
+
+
+def staged_keys(events: DataFrame):
+    """Key columns of the staging tables over a log, read without a full unpack.
+
+    Returns ``get(name)``: a one-column DataFrame of the table's key values
+    (valid UUIDs, lower-cased), which is all the key and reference checks
+    read of stored rows. Payments are not keyed and not served here.
+    """
+    parsed = events.select("event_type", F.try_parse_json("payload").alias("_v"))
+
+    def get(name: str) -> DataFrame:
+        table = S.STAGING_BY_NAME[name]
+        key = F.try_variant_get(F.col("_v"), f"$['{table.key}']", "string")
+        return (
+            parsed.filter(F.col("event_type") == table.event_type)
+            .select(F.when(key.rlike(UUID_PATTERN), F.lower(key)).alias(table.key))
+            .where(F.col(table.key).isNotNull())
+        )
+
+    return get

@@ -172,6 +172,7 @@ class FeedContext:
         self.selected = E.select_daily_files(self.feed.select("file_name"), self.mark)
         self.outcomes = E.line_outcomes(self.feed, self.mark, self.selected)
         self._batch: DataFrame | None = None
+        self._lenient: Q.LenientBatch | None = None
 
     def new_records(self) -> DataFrame:
         """Rows the daily load would append, with their new ids and positions."""
@@ -193,12 +194,16 @@ class FeedContext:
         return self._batch
 
     def stored(self):
-        return Q.lenient_staging(self.log)
+        """Key columns of the stored staging tables (all the checks read of them)."""
+        return ST.staged_keys(self.log)
 
     def batch(self) -> Q.LenientBatch:
-        return Q.LenientBatch(self.batch_events(), self.stored()).materialize(
-            fresh_folder(self.inputs.spark, "batch")
-        )
+        if self._lenient is None:
+            events = self.batch_events()
+            present = {r["event_type"] for r in events.select("event_type").distinct().collect()}
+            names = [t.name for t in S.STAGING if t.event_type in present]
+            self._lenient = Q.LenientBatch(events, self.stored(), names).persist()
+        return self._lenient
 
     def dims(self):
         return LazyWarehouse(self.inputs.table, self.log).get
