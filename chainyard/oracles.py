@@ -26,6 +26,9 @@ REFERENCE_FILES = {
     "customer_month_slice": "customer_month_june_2024.sql",
     "mart_demand_forecasts": "demand_forecasts_with_names.sql",
     "mart_sop_snapshots": "sop_snapshots_with_names.sql",
+    "mart_sales_revenue": "sales_revenue_per_invoice.sql",
+    "mart_orders_fulfillment": "order_fulfillment.sql",
+    "mart_forecast_vs_actual": "forecast_against_orders.sql",
 }
 
 
