@@ -29,6 +29,9 @@ REFERENCE_FILES = {
     "mart_sales_revenue": "sales_revenue_per_invoice.sql",
     "mart_orders_fulfillment": "order_fulfillment.sql",
     "mart_forecast_vs_actual": "forecast_against_orders.sql",
+    "mart_logistics": "load_logistics.sql",
+    "mart_procurement": "purchase_order_procurement.sql",
+    "mart_production": "production_job_status.sql",
 }
 
 
