@@ -18,40 +18,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chainyard.operators import events as E
 from chainyard.plans import jobs as J
+from chainyard.sources.files import lines_with_positions
 from chainyard.sources.warehouse import Warehouse
 
 TableGetter = Callable[[str], DataFrame]
 
 
-def lines_with_positions(raw: DataFrame) -> DataFrame:
-    """Text-source rows (``value``, ``file_name``, ``file_block_start``) as feed rows.
-
-    The result has the feed layout ``(file_name, line_no, line)``.
-
-    ``line_no`` is the start offset of the row's file split plus its index
-    within the split, so it rises with the position in the file (with gaps)
-    whatever the partitioning. The window is partitioned by split, so no
-    task holds more than one split.
-    """
-    rows = raw.select(
-        "file_name",
-        F.col("file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
-    )
-    split = Window.partitionBy("file_name", "_block")
-    return rows.select(
-        "file_name",
-        (F.col("_block") + F.col("_seq") - F.min("_seq").over(split)).alias("line_no"),
-        "line",
-    )
-
-
 @dataclass
 class StreamReport:
     """What the stream did, batch by batch."""

@@ -1,4 +1,7 @@
-"""Feed parsing, daily file selection, the mark, id assignment and the quality report."""
+"""Feed parsing, daily file selection, the mark, id assignment and the quality report.
+
+All feed lines below are invented for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Warehouse jobs: repeatable staging, idempotent ingest, all-or-nothing writes."""
+"""Warehouse jobs: repeatable staging, idempotent ingest, all-or-nothing writes.
+
+All events and feed lines below are invented for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Mart semantics on small invented staging rows."""
+"""Mart semantics on small invented staging rows.
+
+All events and dimension rows below are invented for the tests.
+"""
 
 from __future__ import annotations
 

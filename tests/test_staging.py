@@ -1,4 +1,7 @@
-"""Payload unpacking rules: typing, rounding, defaults, lineage, filters and failures."""
+"""Payload unpacking rules: typing, rounding, defaults, lineage, filters and failures.
+
+All events below are invented for the tests.
+"""
 
 from __future__ import annotations
 
