@@ -49,10 +49,6 @@ def parse_iso_date(text: Column) -> Column:
     )
 
 
-def is_uuid(text: Column) -> Column:
-    return text.rlike(UUID_PATTERN)
-
-
 def single_json_value(text: Column) -> Column:
     """True when the text holds exactly one JSON value and nothing after it.
 

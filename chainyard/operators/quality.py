@@ -77,25 +77,6 @@ class LenientBatch:
         for df in self._cache.values():
             df.unpersist()
 
-    def materialize(self, folder: str) -> "LenientBatch":
-        """Write every unpacked table once under ``folder`` and read from there on.
-
-        The checks and the final append each read a table several times;
-        writing it once keeps each read a plain scan instead of a re-unpack.
-        """
-        spark = self.events.sparkSession
-        for t in self.tables:
-            path = f"{folder}/{t.name}"
-            self.get(t.name).write.parquet(path)
-            self._cache[t.name] = spark.read.parquet(path)
-        return self
-
-
-def lenient_staging(log: DataFrame) -> TableGetter:
-    """Stored staging tables computed from a log, tolerating unfit values."""
-    batch = LenientBatch(log)
-    return batch.staged
-
 
 def check_primary_key(batch: LenientBatch, stored: TableGetter) -> DataFrame:
     """Staging keys repeated within the batch or already stored.

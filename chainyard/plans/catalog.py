@@ -2,13 +2,16 @@
 
 Each function takes a session and the folder holding the master tables, the
 event log and the feed lines (see :mod:`chainyard.sources.tables`), and
-returns a DataFrame; nothing is collected to the driver.
+returns a DataFrame. Only scalars (the log's mark, the set of event types
+present) and small job reports reach the driver. Queries that write run
+against a fresh warehouse under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,7 +276,21 @@ def _warehouse(spark: SparkSession, data_dir: str, seed: bool) -> tuple[Warehous
 
 
 def _master_dims(inputs: InputFolder):
-    return LazyWarehouse(inputs.table, inputs.event_log()).get
+    """Dimensions from the master tables, each computed once and kept for the job.
+
+    Staging reads them for its reference checks on every run; master data
+    is small next to the log, and keeping it avoids re-running the
+    dimension validations each time.
+    """
+    lazy = LazyWarehouse(inputs.table, inputs.event_log())
+    kept: dict[str, DataFrame] = {}
+
+    def get(name: str) -> DataFrame:
+        if name not in kept:
+            kept[name] = lazy.get(name).persist(StorageLevel.MEMORY_AND_DISK)
+        return kept[name]
+
+    return get
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:

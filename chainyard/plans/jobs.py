@@ -27,10 +27,6 @@ from chainyard.sources.warehouse import Warehouse
 
 TableGetter = Callable[[str], DataFrame]
 
-_COUNT_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
-)
-
 
 def _report(spark: SparkSession, rows: list[tuple[str, int]], names=("table_name", "row_count")) -> DataFrame:
     schema = T.StructType(

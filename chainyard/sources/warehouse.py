@@ -86,7 +86,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
         self.seed_log = seed_log
-        self._mart_schemas: dict[str, T.StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -128,9 +127,6 @@ class Warehouse:
             self.fs.rename(tmp, f"{self.path(table)}/batch={batch_id}")
         return rows
 
-    def has_batch(self, table: str, batch_id: str) -> bool:
-        return f"batch={batch_id}" in self._batch_folders(table)
-
     # Event log.
     def event_log(self) -> DataFrame:
         stored = self.read_append("event_log")
@@ -139,9 +135,6 @@ class Warehouse:
             return seed.unionByName(stored)
         return stored
 
-    def log_is_empty(self) -> bool:
-        return self.mark().micros is None and self.mark().max_event_id == 0
-
     def _seed_mark(self) -> Mark | None:
         if not self.seed_log:
             return None
