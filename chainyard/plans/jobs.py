@@ -111,12 +111,23 @@ def ingest_new_events(wh: Warehouse, feed: DataFrame, select_files: bool = True)
 def pending_events(wh: Warehouse) -> DataFrame:
     """Log events of the staged types whose id is in no staging table.
 
-    One anti join of the log against the union of all lineage columns (a
-    single bigint column read from each staging table).
+    Candidates are the log batches above the last successful staging run's
+    mark plus the events that run left pending; without a recorded run they
+    are the whole log. They are anti joined with the lineage ids of every
+    staging table (one bigint column each), keeping only ids at or above the
+    lowest candidate id, which Parquet statistics prune. A daily run thus
+    reads the new log batches, not the whole log.
     """
-    staged = union_all([wh.read_append(t.name).select("source_event_id") for t in S.STAGING])
+    mark, low, carried = wh.staged_mark()
+    candidates = wh.event_log(after=mark)
+    if carried is not None:
+        candidates = carried.unionByName(candidates)
+    staged = union_all([
+        wh.read_append(t.name).select("source_event_id").filter(F.col("source_event_id") >= F.lit(low))
+        for t in S.STAGING
+    ])
     return (
-        wh.event_log()
+        candidates
         .filter(F.col("event_type").isin(*S.STAGED_EVENT_TYPES))
         .join(staged.withColumnRenamed("source_event_id", "event_id"), "event_id", "left_anti")
     )
@@ -136,6 +147,9 @@ def stage_events(wh: Warehouse, dims: TableGetter | None = None, scratch: str |
     spark = wh.spark
     dims = dims or wh.table
     scratch = scratch or fresh_folder(spark, "pending")
+    # Taken before the pending set is listed: a batch appended in between is
+    # then simply a candidate again next run.
+    covered = wh.mark().max_event_id
     pending = pending_events(wh)
     pending.write.partitionBy("event_type").parquet(f"{scratch}/pending")
     events = spark.read.parquet(f"{scratch}/pending").select(
@@ -156,6 +170,16 @@ def stage_events(wh: Warehouse, dims: TableGetter | None = None, scratch: str |
         for name in S.STAGING_WRITE_ORDER:
             rows = wh.append(name, batch.staged(name), run_id) if name in names else 0
             counts.append((name, rows))
+        written = [
+            wh.read_batch(name, f"batch={run_id}").select("source_event_id")
+            for name, rows in counts if rows
+        ]
+        left = events.filter(F.col("event_id") <= F.lit(covered))
+        if written:
+            left = left.join(
+                union_all(written).withColumnRenamed("source_event_id", "event_id"), "event_id", "left_anti"
+            )
+        wh.record_staged(covered, left)
     finally:
         batch.unpersist()
     order = {t.name: i for i, t in enumerate(S.STAGING)}

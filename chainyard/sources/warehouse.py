@@ -14,11 +14,17 @@ Event log batches carry their largest event id and latest event time in the
 folder name (``batch=<first>_<last>_<max time micros>``), so the log's mark
 comes from a listing of folder names instead of a scan of the log. An
 existing log can be adopted in place as the seed; its mark is read once.
+
+A successful staging run records, under ``_staged/``, the largest log id it
+covered and the events of that range it left pending (``mark=<id>_<lowest
+pending id>_<time>``), so the next run reads only newer log batches and that
+small remainder instead of the whole log.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +39,7 @@ _BATCH = re.compile(r"^batch=(.+)$")
 _LOG_BATCH = re.compile(r"^batch=(\d+)_(\d+)_(-?\d+)$")
 _COMMITTED = re.compile(r"^_committed-(\d+)$")
 _SEED = re.compile(r"^_seed-(\d+)_(-?\d+|none)$")
+_STAGED = re.compile(r"^mark=(\d+)_(\d+)_(\d+)$")
 
 
 class FileSystem:
@@ -128,12 +135,60 @@ class Warehouse:
         return rows
 
     # Event log.
-    def event_log(self) -> DataFrame:
-        stored = self.read_append("event_log")
-        if self.seed_log:
-            seed = self.spark.read.parquet(self.seed_log).select(*S.EVENT_LOG_SCHEMA.fieldNames())
-            return seed.unionByName(stored)
-        return stored
+    def event_log(self, after: int = 0) -> DataFrame:
+        """The log, or only its events with ids above ``after``.
+
+        With ``after`` set, batch folders (and the seed) whose largest id is
+        not above it are not read at all.
+        """
+        if not after:
+            stored = self.read_append("event_log")
+            if self.seed_log:
+                seed = self.spark.read.parquet(self.seed_log).select(*S.EVENT_LOG_SCHEMA.fieldNames())
+                return seed.unionByName(stored)
+            return stored
+        schema = S.EVENT_LOG_SCHEMA
+        paths = [
+            f"{self.path('event_log')}/{name}"
+            for name in self._batch_folders("event_log")
+            if not (m := _LOG_BATCH.match(name)) or int(m.group(2)) > after
+        ]
+        seed = self._seed_mark()
+        if seed is not None and seed.max_event_id > after:
+            paths.append(self.seed_log)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        return df.filter(F.col("event_id") > F.lit(after))
+
+    def _staged_path(self) -> str:
+        return f"{self.root}/_staged"
+
+    def staged_mark(self) -> tuple[int, int, DataFrame | None]:
+        """The latest staging record: (largest covered log id, lowest id still pending, pending rows).
+
+        ``(0, 1, None)`` when no staging run has succeeded yet.
+        """
+        found = [
+            (int(m.group(1)), int(m.group(3)), int(m.group(2)), name)
+            for name in self.fs.names(self._staged_path())
+            if (m := _STAGED.match(name))
+        ]
+        if not found:
+            return 0, 1, None
+        mark, _, low, name = max(found)
+        rows = self.spark.read.schema(S.EVENT_LOG_SCHEMA).parquet(f"{self._staged_path()}/{name}")
+        return mark, low, rows.select(*S.EVENT_LOG_SCHEMA.fieldNames())
+
+    def record_staged(self, mark: int, pending: DataFrame) -> str:
+        """Record that every log event up to ``mark`` is staged except ``pending``."""
+        schema = S.EVENT_LOG_SCHEMA
+        tmp = f"{self._staged_path()}/_tmp-{uuid.uuid4().hex}"
+        pending.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(tmp)
+        low = self.spark.read.schema(schema).parquet(tmp).agg(F.min("event_id")).first()[0]
+        folder = f"mark={mark}_{mark + 1 if low is None else low}_{time.time_ns()}"
+        self.fs.rename(tmp, f"{self._staged_path()}/{folder}")
+        return folder
 
     def _seed_mark(self) -> Mark | None:
         if not self.seed_log:

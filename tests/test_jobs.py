@@ -46,6 +46,29 @@ def test_second_staging_run_inserts_nothing(spark):
     assert pending == [2]
 
 
+def test_payment_left_pending_is_staged_when_its_invoice_arrives(spark):
+    wh = _seeded(spark, [
+        (1, "2024-01-01T00:00:00Z", "SalesOrderCreated", {"order_id": uuid_of(1), "customer_id": "C-1"}),
+        (2, "2024-01-02T00:00:00Z", "PaymentReceived", {"invoice_id": uuid_of(9, 5), "amount": 10}),
+        (3, "2024-01-02T00:00:00Z", "SalesOrderCreated", {"order_id": uuid_of(2), "customer_id": "C-1"}),
+    ])
+    first = {r.table_name: r.rows_inserted for r in J.stage_events(wh, _dims(spark)).collect()}
+    assert first["stg_orders"] == 2 and first["stg_payments"] == 0
+    mark, low, carried = wh.staged_mark()
+    assert (mark, low) == (3, 2) and [r.event_id for r in carried.collect()] == [2]
+    rows, _ = wh.append_log(log(spark, [
+        (4, "2024-01-03T00:00:00Z", "InvoiceCreated",
+         {"invoice_id": uuid_of(9, 5).upper(), "order_id": uuid_of(1), "timestamp": "x"}),
+    ]))
+    assert rows == 1
+    # Only the new batch and the payment left over are candidates.
+    assert sorted(r.event_id for r in J.pending_events(wh).collect()) == [2, 4]
+    second = {r.table_name: r.rows_inserted for r in J.stage_events(wh, _dims(spark)).collect()}
+    assert second["stg_invoices"] == 1 and second["stg_payments"] == 1 and second["stg_orders"] == 0
+    assert J.pending_events(wh).count() == 0
+    assert sorted(r.source_event_id for r in wh.read_append("stg_payments").collect()) == [2]
+
+
 def test_violation_writes_nothing(spark):
     wh = _seeded(spark, [
         (1, "2024-01-01T00:00:00Z", "SalesOrderCreated", {"order_id": uuid_of(1), "customer_id": "C-1"}),
