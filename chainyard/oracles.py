@@ -21,6 +21,8 @@ REFERENCE_FILES = {
     "route_events": "event_routing.sql",
     "select_daily_files": "daily_file_selection.sql",
     "stg_orders": "sales_orders.sql",
+    "stg_invoices": "invoices.sql",
+    "stg_payments": "payments_with_staged_invoice.sql",
     "filter_date_range": "orders_march_2024.sql",
     "mart_orders_by_customer_month": "orders_by_customer_month.sql",
     "customer_month_slice": "customer_month_june_2024.sql",
