@@ -23,6 +23,11 @@ REFERENCE_FILES = {
     "stg_orders": "sales_orders.sql",
     "stg_invoices": "invoices.sql",
     "stg_payments": "payments_with_staged_invoice.sql",
+    "stg_demand_forecasts": "demand_forecast_snapshots.sql",
+    "stg_purchase_orders": "purchase_orders.sql",
+    "stg_shipments": "shipments.sql",
+    "stg_production_jobs": "production_jobs.sql",
+    "stg_reorders": "reorders.sql",
     "filter_date_range": "orders_march_2024.sql",
     "mart_orders_by_customer_month": "orders_by_customer_month.sql",
     "customer_month_slice": "customer_month_june_2024.sql",
