@@ -28,6 +28,13 @@ REFERENCE_FILES = {
     "stg_shipments": "shipments.sql",
     "stg_production_jobs": "production_jobs.sql",
     "stg_reorders": "reorders.sql",
+    "stg_backorders": "backorders.sql",
+    "stg_po_receipts": "purchase_order_receipts.sql",
+    "stg_backorder_fulfillments": "backorder_fulfillments.sql",
+    "stg_production_starts": "production_starts.sql",
+    "stg_production_completions": "production_completions.sql",
+    "stg_sop_snapshots": "sop_snapshot_plans.sql",
+    "stg_delivery_events": "delivery_events.sql",
     "filter_date_range": "orders_march_2024.sql",
     "mart_orders_by_customer_month": "orders_by_customer_month.sql",
     "customer_month_slice": "customer_month_june_2024.sql",
