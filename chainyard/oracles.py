@@ -36,6 +36,7 @@ REFERENCE_FILES = {
     "stg_sop_snapshots": "sop_snapshot_plans.sql",
     "stg_delivery_events": "delivery_events.sql",
     "stg_loads": "loads.sql",
+    "stg_material_requirements": "material_requirements.sql",
     "filter_date_range": "orders_march_2024.sql",
     "mart_orders_by_customer_month": "orders_by_customer_month.sql",
     "customer_month_slice": "customer_month_june_2024.sql",
