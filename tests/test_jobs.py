@@ -56,11 +56,13 @@ def test_payment_left_pending_is_staged_when_its_invoice_arrives(spark):
     assert first["stg_orders"] == 2 and first["stg_payments"] == 0
     mark, low, carried = wh.staged_mark()
     assert (mark, low) == (3, 2) and [r.event_id for r in carried.collect()] == [2]
-    rows, _ = wh.append_log(log(spark, [
+    assert wh.event_log(after=mark).inputFiles() == []
+    rows, folder = wh.append_log(log(spark, [
         (4, "2024-01-03T00:00:00Z", "InvoiceCreated",
          {"invoice_id": uuid_of(9, 5).upper(), "order_id": uuid_of(1), "timestamp": "x"}),
     ]))
     assert rows == 1
+    assert all(f"/{folder}/" in path for path in wh.event_log(after=mark).inputFiles())
     # Only the new batch and the payment left over are candidates.
     assert sorted(r.event_id for r in J.pending_events(wh).collect()) == [2, 4]
     second = {r.table_name: r.rows_inserted for r in J.stage_events(wh, _dims(spark)).collect()}
