@@ -113,10 +113,14 @@ def pending_events(wh: Warehouse) -> DataFrame:
 
     Candidates are the log batches above the last successful staging run's
     mark plus the events that run left pending; without a recorded run they
-    are the whole log. They are anti joined with the lineage ids of every
+    are the whole log. They are matched with the lineage ids of every
     staging table (one bigint column each), keeping only ids at or above the
     lowest candidate id, which Parquet statistics prune. A daily run thus
     reads the new log batches, not the whole log.
+
+    The match is a left join keeping unmatched rows: an anti join would be
+    pushed into both branches of the candidate union and read every staging
+    table twice.
     """
     mark, low, carried = wh.staged_mark()
     candidates = wh.event_log(after=mark)
@@ -126,10 +130,13 @@ def pending_events(wh: Warehouse) -> DataFrame:
         wh.read_append(t.name).select("source_event_id").filter(F.col("source_event_id") >= F.lit(low))
         for t in S.STAGING
     ])
+    staged_ids = staged.select(F.col("source_event_id").alias("event_id"), F.lit(True).alias("_staged"))
     return (
         candidates
         .filter(F.col("event_type").isin(*S.STAGED_EVENT_TYPES))
-        .join(staged.withColumnRenamed("source_event_id", "event_id"), "event_id", "left_anti")
+        .join(staged_ids, "event_id", "left")
+        .filter(F.col("_staged").isNull())
+        .drop("_staged")
     )
 
 
