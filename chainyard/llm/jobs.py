@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chainyard.llm import simhash
+from chainyard.llm import line_dedup, packing, personal_data, sentencepiece_codec, simhash, sketches, vector_search
 from chainyard.llm.tables import table
 
 
@@ -12,6 +14,42 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents", "doc_id", "text")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without runs of three or more lines that came before."""
+    return line_dedup.without_repeated_lines(documents(spark, folder))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents: 3-word shingles, 2 bits at most."""
     return simhash.simhash_components(documents(spark, folder))
+
+
+def sentencepiece_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as SentencePiece ids, decoded again to compare."""
+    return sentencepiece_codec.encoded_documents(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in all documents."""
+    return personal_data.personal_data(documents(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings to each whose id is divisible by 100."""
+    vectors = table(spark, folder, "embeddings", "vec_id", "embedding")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketches of all documents, compared with an edited copy and the next document."""
+    return sketches.document_fingerprints(documents(spark, folder))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing.packed_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
