@@ -6,9 +6,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainyard.llm import line_dedup, packing, personal_data, sentencepiece_codec, simhash, sketches, vector_search
+from chainyard.llm import (
+    language_model,
+    line_dedup,
+    packing,
+    personal_data,
+    sentencepiece_codec,
+    simhash,
+    sketches,
+    toxicity,
+    vector_search,
+)
 from chainyard.llm.tables import table
 
+#: A quarter of the documents is left out where toxicity is learnt, a tenth where language is.
+LEARN_TOXICITY, NOT_LANGUAGE = "crc32(string(doc_id)) % 4 <> 2", "crc32(string(doc_id)) % 10 = 0"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents", "doc_id", "text")
@@ -50,6 +63,17 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.document_fingerprints(documents(spark, folder))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of all documents, learnt from nine tenths of them."""
+    return language_model.scored_documents(documents(spark, folder), NOT_LANGUAGE)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of all documents, learnt from three quarters of the labels."""
+    labels = table(spark, folder, "labels", "doc_id", "toxic")
+    return toxicity.toxicity(documents(spark, folder), labels, LEARN_TOXICITY)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.packed_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))

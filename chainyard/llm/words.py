@@ -38,11 +38,11 @@ class Scan:
 
     A word is a run of bytes other than space and the control characters tab
     to carriage return. ``first[i]`` to ``first[i + 1]`` are the words of
-    text ``i``.
+    text ``i``. ``table`` says what becomes of each byte first.
     """
 
-    def __init__(self, texts: Iterable[str]):
-        data = [t.encode("utf-8", "replace").translate(LOWER) for t in texts]
+    def __init__(self, texts: Iterable[str], table: bytes = LOWER):
+        data = [t.encode("utf-8", "replace").translate(table) for t in texts]
         self.bytes = np.frombuffer(b"\n".join(data) + b"\n", np.uint8)
         edge = np.diff(~_SPACE[self.bytes], prepend=False).nonzero()[0]
         self.start, self.end = edge[::2], edge[1::2]
@@ -56,13 +56,20 @@ class Scan:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word (FNV-1a over its bytes, then mixed)."""
         h = np.full(len(self.start), _FNV_START)
-        length = self.end - self.start
-        live, k = np.arange(len(h)), 0
+        for live, part in self.prefixes(np.arange(len(h))):
+            h[live] = part
+        return mixed(h)
+
+    def prefixes(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length in bytes from 1 on, which of ``words`` are as long, and their starts' hashes."""
+        h, length, k = np.full(len(words), _FNV_START), (self.end - self.start)[words], 0
+        live = np.arange(len(words))
         while len(live):
-            h[live] = (h[live] ^ self.bytes[self.start[live] + k]) * _FNV_PRIME
+            h = (h ^ self.bytes[self.start[words[live]] + k]) * _FNV_PRIME
+            yield live, h
             k += 1
-            live = live[length[live] > k]
-        return mixed(h)
+            longer = length[live] > k
+            live, h = live[longer], h[longer]
 
 
 def shingles(scan: Scan, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
