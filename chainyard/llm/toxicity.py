@@ -158,65 +158,116 @@ def with_restored(texts: list[str], chain: np.ndarray) -> list[str]:
     return [f"{t} {' '.join(added[i])}" if i in added else t for i, t in enumerate(texts)]
 
 
-def stems(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct words as (text, word), and the stems of each distinct word as (word, stem).
+def stems(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Each text's distinct words as (text, word), and the stems of each distinct word as (word, stem, size).
 
-    A stem is a hash of a word's first bytes, or of the whole word.
+    A stem is a hash of a word's first bytes, or of the whole word; ``size``
+    orders them from vague to exact.
     """
     scan = Scan(texts, _ONLY_LETTERS)
     _, first, which = np.unique(scan.hashes(), return_index=True, return_inverse=True)
     pairs = np.unique(scan.text * (len(first) + 1) + which)
     short, long = STEM_BYTES
-    owners, found, whole = [], [], np.zeros(len(first), np.uint64)
+    owners, found, sizes, whole = [], [], [], np.zeros(len(first), np.uint64)
     for k, (live, h) in enumerate(scan.prefixes(first), 1):
         if short <= k <= long:
             owners.append(live)
             found.append(mixed(h + np.uint64(k)))
+            sizes.append(np.full(len(live), k))
         whole[live] = h
     words = np.flatnonzero((scan.end - scan.start)[first] >= short)
     owners.append(words)
     found.append(mixed(whole[words]))
-    return *np.divmod(pairs, len(first) + 1), np.concatenate(owners), np.concatenate(found).view(np.int64)
+    sizes.append(np.full(len(words), long + 1))
+    owner, stem, size = (np.concatenate(x) for x in (owners, found, sizes))
+    return *np.divmod(pairs, len(first) + 1), owner, stem.view(np.int64), size
+
+
+def stems_by_text(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct stems of each text, as (text, stem, size)."""
+    text, word, owner, stem, size = stems(texts)
+    order = np.argsort(owner, kind="stable")
+    owner = owner[order]
+    begin = np.searchsorted(owner, word)
+    each = np.searchsorted(owner, word, "right") - begin
+    at = order[np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(begin, each)]
+    kinds, first, which = np.unique(stem[at], return_index=True, return_inverse=True)
+    doc, kind = np.divmod(np.unique(np.repeat(text, each) * (len(kinds) + 1) + which), len(kinds) + 1)
+    return doc, kinds[kind], size[at][first][kind]
+
+
+def surprise(bad: np.ndarray, n: np.ndarray, rate: float) -> np.ndarray:
+    """How much likelier ``bad`` toxic ones of ``n`` are at their own rate than at the overall one (log)."""
+    own = np.clip(bad / np.maximum(n, 1), 1e-12, 1 - 1e-12)
+    return np.where(own > rate, bad * np.log(own / rate) + (n - bad) * np.log((1 - own) / (1 - rate)), 0)
+
+
+def telling(found: pd.DataFrame, rate: float, least: float) -> pd.DataFrame:
+    """The stems that explain the toxic documents, the most surprising first, each document once.
+
+    ``found`` has ``doc``, ``toxic``, ``stem`` and ``size``. A stem that only
+    comes beside a stronger one, as in copies of one document, explains
+    nothing more and isn't chosen. Of equal stems the most exact is.
+    """
+    kinds, stem = np.unique(found["stem"], return_inverse=True)
+    size = np.zeros(len(kinds))
+    size[stem] = found["size"]
+    _, doc = np.unique(found["doc"], return_inverse=True)
+    bad, chosen = found["toxic"].to_numpy() > 0, []
+    clean, every = np.bincount(stem[~bad], minlength=len(kinds)), np.bincount(stem[bad], minlength=len(kinds))
+    doc, stem = doc[bad], stem[bad]
+    while len(stem):
+        left = np.bincount(stem, minlength=len(kinds))
+        gain = surprise(left, left + clean, rate)
+        best = np.lexsort((size, np.round(gain, 9)))[-1]
+        if gain[best] <= least:
+            break
+        chosen.append((kinds[best], (every[best] + PRIOR * rate) / (every[best] + clean[best] + PRIOR)))
+        keep = ~np.isin(doc, doc[stem == best])
+        doc, stem = doc[keep], stem[keep]
+    return pd.DataFrame(chosen, columns=["stem", "share"]).astype({"stem": "int64", "share": float}).sort_values("stem")
 
 
 def learnt_stems(examples: DataFrame, chain: np.ndarray) -> tuple[pd.DataFrame, float]:
     """``stem`` and ``share``: how toxic documents with it are; and the overall rate.
 
-    ``examples`` has ``text`` and ``toxic``. Only stems are kept whose rate
-    is too far above the overall one for chance, given how many there are.
+    ``examples`` has ``doc_id``, ``text`` and ``toxic``. Stems are candidates
+    if their rate is too far above the overall one for chance, given how many
+    there are; where the candidates are in the sample decides among them.
     """
     shared = examples.sparkSession.sparkContext.broadcast(chain)
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in steps(batches):
-            toxic = part["toxic"].to_numpy()
-            text, word, owner, stem = stems(with_restored(part["text"].to_list(), shared.value))
-            order = np.argsort(owner, kind="stable")
-            owner, stem = owner[order], stem[order]
-            begin, end = np.searchsorted(owner, word), np.searchsorted(owner, word, "right")
-            each = end - begin
-            at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(begin, each)
-            kinds, which = np.unique(stem[at], return_inverse=True)
-            both = np.unique(np.repeat(text, each) * len(kinds) + which)
-            doc, kind = np.divmod(both, max(1, len(kinds)))
-            bad = np.bincount(kind, toxic[doc], len(kinds)).astype(np.int64)
-            yield pd.DataFrame({"stem": kinds, "bad": bad, "n": np.bincount(kind, minlength=len(kinds))})
-
-    counts = examples.mapInPandas(run, "stem long, bad long, n long").groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     texts, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rate = min(0.5, (toxic + 0.5) / (texts + 5))
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in steps(batches):
+            doc, stem, size = stems_by_text(with_restored(part["text"].to_list(), shared.value))
+            rows = pd.DataFrame({"stem": stem, "size": size, "bad": part["toxic"].to_numpy()[doc], "n": 1})
+            yield rows.groupby("stem", as_index=False).agg({"size": "first", "bad": "sum", "n": "sum"})
+
+    counts = examples.mapInPandas(count, "stem long, size int, bad long, n long").groupBy("stem").agg(
+        F.sum("bad").alias("bad"), F.sum("n").alias("n")
+    )
     counts = stored(counts.where("bad > 1"), "stems")
-    own = F.col("bad") / F.col("n")
-    clean = F.col("n") - F.col("bad")
+    least = math.log(20.0 * max(1, counts.count()))
+    own, clean = F.col("bad") / F.col("n"), F.col("n") - F.col("bad")
     gain = F.col("bad") * F.log(own / rate) + F.when(clean > 0, clean * F.log((1 - own) / (1 - rate))).otherwise(0.0)
-    share = (F.col("bad") + PRIOR * rate) / (F.col("n") + PRIOR)
-    surprising = math.log(20.0 * max(1, counts.count()))
-    kept = counts.select("stem", share.alias("share"), gain.alias("gain")).where((F.col("gain") > surprising) & (F.col("share") > 0.5))
-    return kept.orderBy(F.desc("gain"), "stem").limit(MOST_STEMS).toArrow().to_pandas().sort_values("stem"), rate
+    likely = counts.select("stem", gain.alias("gain")).where((F.col("gain") > least) & (own > 0.5))
+    candidates = np.sort(likely.orderBy(F.desc("gain"), "stem").limit(MOST_STEMS).toArrow()["stem"].to_numpy())
+
+    def find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in steps(batches):
+            doc, stem, size = stems_by_text(with_restored(part["text"].to_list(), shared.value))
+            hit = np.isin(stem, candidates)
+            doc = doc[hit]
+            yield pd.DataFrame({"doc": part["doc_id"].to_numpy()[doc], "toxic": part["toxic"].to_numpy()[doc], "stem": stem[hit], "size": size[hit]})
+
+    found = examples.mapInPandas(find, "doc long, toxic int, stem long, size int").toArrow().to_pandas()
+    return telling(found, rate, least), rate
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, learn: str) -> DataFrame:
-    """``text`` and ``toxic`` of about ``SAMPLE`` labelled documents where ``learn`` holds.
+    """``doc_id``, ``text`` and ``toxic`` of about ``SAMPLE`` labelled documents where ``learn`` holds.
 
     Documents are chosen by a hash of their id. Of near copies, which share
     their words of the smallest and the largest hash, one counts.
@@ -226,8 +277,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn: str) -> DataFrame
     hashes = F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w))
     examples = docs.join(chosen, "doc_id").withColumn("hashes", hashes)
     return examples.dropDuplicates(["doc_id"]).select(
-        "text", "toxic", F.array_min("hashes").alias("least"), F.array_max("hashes").alias("most")
-    ).dropDuplicates(["least", "most", "toxic"]).select("text", "toxic")
+        "doc_id", "text", "toxic", F.array_min("hashes").alias("least"), F.array_max("hashes").alias("most")
+    ).dropDuplicates(["least", "most", "toxic"]).select("doc_id", "text", "toxic")
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, learn: str) -> DataFrame:
@@ -248,7 +299,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn: str) -> DataFrame:
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, shares, chain = model.value
         for part in steps(batches):
-            text, word, owner, stem = stems(with_restored(part["text"].to_list(), chain))
+            text, word, owner, stem, _ = stems(with_restored(part["text"].to_list(), chain))
             weight = np.zeros(max(int(owner.max(initial=0)), int(word.max(initial=0))) + 1)
             if len(known):
                 at = np.minimum(np.searchsorted(known, stem), len(known) - 1)
