@@ -10,6 +10,7 @@ from chainyard.llm import (
     language_model,
     line_dedup,
     packing,
+    passages,
     personal_data,
     sentencepiece_codec,
     simhash,
@@ -42,6 +43,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.simhash_components(documents(spark, folder))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of all documents that an earlier document has too."""
+    return passages.repeated_passages(documents(spark, folder))
+
+
 def sentencepiece_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as SentencePiece ids, decoded again to compare."""
     return sentencepiece_codec.encoded_documents(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))

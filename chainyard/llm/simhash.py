@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainyard.llm.blocks import meetings
 from chainyard.llm.components import connected_components
 from chainyard.llm.tables import stored, whole_texts
 from chainyard.llm.words import LOWER
@@ -154,15 +155,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     signed = lambda m: m - (1 << 64) if m >> 63 else m
     keys = F.array(*(F.col("bits").bitwiseAND(F.lit(signed(a | b))) for a, b in combinations(masks, 2)))
     cells = prints.select("bits", "node", F.posexplode(keys).alias("part", "key"))
-    crowd = cells.groupBy("part", "key").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("bits"), "blocks").cast("int")
     pairs = (
-        cells.join(crowd, ["part", "key"])
-        .withColumn("blocks", blocks)
-        .withColumn("mine", mine)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("part", "key", F.least("mine", "other").alias("lo"), F.greatest("mine", "other").alias("hi"))
+        meetings(cells, ["part", "key"], "bits", BLOCK)
+        .groupBy("part", "key", "lo", "hi")
         .agg(F.collect_list("bits").alias("bits"), F.collect_list("node").alias("nodes"))
         .where(F.size("bits") > 1)
         .select("bits", "nodes")
