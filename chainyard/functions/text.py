@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: a dollar sign would also match before a final line break.
+
 # A UUID in canonical 8-4-4-4-12 hex form, any letter case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # An ISO 8601 date-time: YYYY-MM-DD, 'T' or a space, HH:MM:SS, an optional
 # fraction and an optional offset (Z, +HH:MM, -HH:MM). No offset means UTC.
 TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # A calendar date, optionally followed by the time part of a date-time.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 # A daily feed file name: YYYY-MM-DD.jsonl and nothing else.
-DAILY_FILE_PATTERN = r"^\d{4}-\d{2}-\d{2}\.jsonl$"
+DAILY_FILE_PATTERN = r"^\d{4}-\d{2}-\d{2}\.jsonl\z"
 
 # White space removed from both ends of a feed line: ASCII and Unicode
 # separators (the set Python's str.strip removes).

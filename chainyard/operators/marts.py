@@ -315,15 +315,13 @@ def mart_forecast_vs_actual(
     if check_key:
         df = fail_when(df, F.col("product_id").isNull(),
                        "mart_forecast_vs_actual: NULL product_id")
-        df = fail_when(
-            df,
-            F.abs(F.col("_pct")) >= 1000000,
-            F.concat(F.lit("mart_forecast_vs_actual: variance_pct out of range for "),
-                     F.col("product_id")),
-        )
-        pct = F.col("_pct").cast("decimal(8,2)")
-    else:
-        pct = F.when(F.abs(F.col("_pct")) < 1000000, F.col("_pct")).cast("decimal(8,2)")
+    df = fail_when(
+        df,
+        F.abs(F.col("_pct")) >= 1000000,
+        F.concat(F.lit("mart_forecast_vs_actual: variance_pct out of range for "),
+                 F.coalesce("product_id", F.lit("no product"))),
+    )
+    pct = F.col("_pct").cast("decimal(8,2)")
     return df.join(_products(products, ("name", "product_name")), "product_id", "left").select(
         "product_id", "product_name", "period_type", "period_start", "forecast_qty",
         "actual_qty", "variance_qty", pct.alias("variance_pct"), "actual_amount",

@@ -43,21 +43,24 @@ class LenientBatch:
     def tables(self) -> list[S.StagingTable]:
         return [t for t in S.STAGING if t.name in self.names]
 
-    def get(self, name: str) -> DataFrame:
+    def every(self, name: str) -> DataFrame:
+        """All unpacked rows of a table, those that can't be staged yet included."""
         if name not in self._cache:
-            table = S.STAGING_BY_NAME[name]
-            rows = unpack_lenient(self.events, table)
-            if name == "stg_payments":
-                sources = []
-                if "stg_invoices" in self.names:
-                    sources.append(self.get("stg_invoices").select("invoice_id"))
-                if self.stored is not None:
-                    sources.append(self.stored("stg_invoices").select("invoice_id"))
-                invoices = union_all(sources)
-                rows = keep_invoiced_payments(rows, invoices.where(F.col("invoice_id").isNotNull()))
-            self._cache[name] = rows
+            self._cache[name] = unpack_lenient(self.events, S.STAGING_BY_NAME[name])
         return self._cache[name]
 
+    def get(self, name: str) -> DataFrame:
+        """The rows of a table that can be staged: payments wait for their invoice."""
+        rows = self.every(name)
+        if name != "stg_payments":
+            return rows
+        sources = [self.every("stg_invoices").select("invoice_id")] if "stg_invoices" in self.names else []
+        if self.stored is not None:
+            sources.append(self.stored("stg_invoices").select("invoice_id"))
+        if not sources:
+            return rows.limit(0)
+        return keep_invoiced_payments(rows, union_all(sources).where(F.col("invoice_id").isNotNull()))
+
     def staged(self, name: str) -> DataFrame:
         """Rows with the staging columns only."""
         return self.get(name).select(*S.STAGING_BY_NAME[name].column_names)
@@ -70,7 +73,7 @@ class LenientBatch:
         recomputation reproduces, such as a written pending set.
         """
         for t in self.tables:
-            self._cache[t.name] = self.get(t.name).persist(StorageLevel.MEMORY_AND_DISK)
+            self._cache[t.name] = self.every(t.name).persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
@@ -188,7 +191,7 @@ def _findings(batch: LenientBatch) -> DataFrame:
             "column_name string, unfit boolean, missing boolean, raw_value string",
         )
     for t in batch.tables:
-        rows = batch.get(t.name)
+        rows = batch.every(t.name)
         frames.append(
             rows.select(
                 F.lit(t.name).alias("table_name"),

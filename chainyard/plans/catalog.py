@@ -377,12 +377,11 @@ def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, payments and open balance per region and month of 2024, by parameterised SQL."""
+    """Revenue, payments and open balance per region and month of 2024, by SQL that may use every warehouse table."""
     lazy = lazy_warehouse(spark, data_dir)
-    return A.run_query(
-        spark, A.REVENUE_BY_REGION_SQL, {"year": 2024},
-        {"mart_sales_revenue": lazy.mart("mart_sales_revenue")},
-    )
+    tables = {n: lazy.get(n) for n in [*S.DIMENSIONS, *(t.name for t in S.STAGING)]}
+    tables |= {m: lazy.mart(m) for m in S.MART_NAMES} | {"event_log": lazy.log}
+    return A.run_query(spark, A.REVENUE_BY_REGION_SQL, {"year": 2024}, tables)
 
 
 def customer_month_slice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ and a re-run completes it. Reports are small DataFrames of row counts.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from chainyard.sources.warehouse import Warehouse
 
 TableGetter = Callable[[str], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def _report(spark: SparkSession, rows: list[tuple[str, int]], names=("table_name", "row_count")) -> DataFrame:
     schema = T.StructType(
@@ -159,12 +162,16 @@ def stage_events(wh: Warehouse, dims: TableGetter | None = None, scratch: str |
     covered = wh.mark().max_event_id
     pending = pending_events(wh)
     pending.write.partitionBy("event_type").parquet(f"{scratch}/pending")
-    events = spark.read.parquet(f"{scratch}/pending").select(
+    # An empty pending set leaves no file to take the schema from.
+    events = spark.read.schema(pending.schema).parquet(f"{scratch}/pending").select(
         "event_id", "timestamp", "event_type", "payload"
     )
     stored = wh.read_append
     # At most seventeen type names reach the driver; tables of absent types stay untouched.
     present = {r["event_type"] for r in events.select("event_type").distinct().collect()}
+    if not present:
+        wh.record_staged(covered, events)
+        return _report(spark, [(t.name, 0) for t in S.STAGING], ("table_name", "rows_inserted"))
     names = [t.name for t in S.STAGING if t.event_type in present]
     batch = Q.LenientBatch(events, stored, names).persist()
     try:
@@ -245,7 +252,7 @@ def daily_incremental_run(wh: Warehouse, feed: DataFrame, dims: TableGetter | No
     """Ingest new feed records, stage the pending events, rebuild the marts.
 
     Reports rows written per table by this run. If the new batch breaks a
-    staging rule every staging table reports 0 and the marts are rebuilt from
+    staging rule, the violations are logged, every staging table reports 0 and the marts are rebuilt from
     the earlier staging; the appended log rows stay.
     """
     dims = dims or wh.table
@@ -253,7 +260,8 @@ def daily_incremental_run(wh: Warehouse, feed: DataFrame, dims: TableGetter | No
     rows = [("event_log", ingest.kept_rows)]
     try:
         staged = {r["table_name"]: r["rows_inserted"] for r in stage_events(wh, dims).collect()}
-    except StagingRejected:
+    except StagingRejected as rejected:
+        _log.warning("staging wrote nothing: %s", rejected)
         staged = {}
     rows += [(t.name, staged.get(t.name, 0)) for t in S.STAGING]
 

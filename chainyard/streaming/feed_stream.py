@@ -67,11 +67,11 @@ def stream_events(
         result = J.ingest_new_events(wh, rows, select_files=False)
         report.appended.append(result.kept_rows)
         report.late.append(result.late_rows)
-        if result.kept_rows:
-            try:
-                J.stage_events(wh, dims)
-            except J.StagingRejected as rejected:
-                report.rejected_batches.append(f"{','.join(names)}: {rejected}")
+        # A batch repeated after a stop keeps no rows, but may have left some unstaged.
+        try:
+            J.stage_events(wh, dims)
+        except J.StagingRejected as rejected:
+            report.rejected_batches.append(f"{','.join(names)}: {rejected}")
 
     raw = (
         spark.readStream.format("text")

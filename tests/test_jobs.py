@@ -5,9 +5,13 @@ All events and feed lines below are invented for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from chainyard import schemas as S
+from chainyard.operators import marts as M
 from chainyard.plans import jobs as J
 from chainyard.session import fresh_folder
 from chainyard.sources.warehouse import Warehouse
@@ -114,3 +118,32 @@ def test_refresh_with_repeated_key_replaces_no_mart(spark):
     with pytest.raises(J.RefreshRejected):
         J.refresh_marts(wh, get)
     assert all(wh.current_version(m) is None for m in S.MART_NAMES)
+
+
+def test_staging_with_nothing_pending_inserts_nothing(spark):
+    wh = _seeded(spark, [(1, "2024-01-01T00:00:00Z", "SalesOrderCreated", {"order_id": uuid_of(1), "customer_id": "C-1"})])
+    J.stage_events(wh, _dims(spark))
+    again = J.stage_events(wh, _dims(spark)).collect()
+    assert len(again) == len(S.STAGING) and not any(r.rows_inserted for r in again)
+
+
+@pytest.mark.parametrize("payload", [{"payment_id": uuid_of(1)}, {"payment_id": uuid_of(1), "invoice_id": "not a uuid"}])
+def test_faulty_payment_without_invoice_is_rejected(spark, payload):
+    wh = _seeded(spark, [(1, "2024-01-01T00:00:00Z", "PaymentReceived", payload)])
+    with pytest.raises(J.StagingRejected) as rejected:
+        J.stage_events(wh, _dims(spark))
+    assert {r["column_name"] for r in rejected.value.sample} >= {"invoice_id"}
+
+
+def test_variance_out_of_range_fails_with_and_without_key_check(spark):
+    forecasts = spark.createDataFrame(
+        [("D-1", 1, dt.date(2024, 1, 1))], "product_id string, forecast_qty int, forecast_date date"
+    )
+    orders = spark.createDataFrame(
+        [("D-1", 90000000, dt.datetime(2024, 1, 1), Decimal(1))],
+        "product_id string, qty int, order_date timestamp, line_total decimal(14,2)",
+    )
+    for check_key in (True, False):
+        mart = M.mart_forecast_vs_actual(forecasts, orders, _dims(spark)("dim_products"), check_key)
+        with pytest.raises(Exception, match="variance_pct out of range"):
+            mart.collect()
