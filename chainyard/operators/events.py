@@ -6,6 +6,7 @@ file and its position (rising with the position in the file; gaps allowed).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,27 +120,33 @@ def daily_file_date(file_name: Column) -> Column:
     )
 
 
+def is_selected(mark: Mark) -> Column:
+    """Whether ``file_name`` is a daily file dated on or after the mark's UTC date.
+
+    Names sort as their dates, so the plain comparison with the first date
+    reaches the Parquet scan and skips older files before any line is read.
+    """
+    dated = daily_file_date(F.col("file_name"))
+    if mark.micros is None:
+        return dated.isNotNull()
+    first = dt.datetime.fromtimestamp(mark.micros // 1_000_000, dt.timezone.utc).date().isoformat()
+    return (F.col("file_name") >= F.lit(first)) & F.coalesce(dated >= mark.date(), F.lit(False))
+
+
 def select_daily_files(file_names: DataFrame, mark: Mark) -> DataFrame:
     """Daily files dated on or after the mark's UTC date; all of them for an empty log."""
-    dated = file_names.select("file_name").distinct().withColumn(
+    return file_names.where(is_selected(mark)).select("file_name").distinct().withColumn(
         "file_date", daily_file_date(F.col("file_name"))
     )
-    keep = F.col("file_date").isNotNull()
-    if mark.micros is not None:
-        keep = keep & (F.col("file_date") >= mark.date())
-    return dated.filter(keep)
 
 
-def line_outcomes(feed: DataFrame, mark: Mark, selected: DataFrame) -> DataFrame:
+def line_outcomes(feed: DataFrame, mark: Mark) -> DataFrame:
     """Every feed row with ``selected`` and ``reason`` (NULL when the daily load keeps it).
 
     Reasons in order: blank, malformed, bad_time (no readable time), late
-    (at or before the mark). Selection comes from a small table with one row
-    per file name.
+    (at or before the mark).
     """
-    rows = classify_lines(feed).join(
-        selected.select("file_name", F.lit(True).alias("selected")), "file_name", "left"
-    )
+    rows = classify_lines(feed)
     late = F.lit(False) if mark.micros is None else F.col("ts") <= mark.timestamp()
     reason = (
         F.when(F.col("parse_status").isNotNull(), F.col("parse_status"))
@@ -147,7 +154,7 @@ def line_outcomes(feed: DataFrame, mark: Mark, selected: DataFrame) -> DataFrame
         .when(late, F.lit(LATE))
     )
     return rows.withColumns(
-        {"selected": F.coalesce(F.col("selected"), F.lit(False)), "reason": reason}
+        {"selected": F.coalesce(is_selected(mark), F.lit(False)), "reason": reason}
     )
 
 

@@ -9,35 +9,51 @@ reported by :func:`check_types` instead of failing the unpack.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainyard import schemas as S
-from chainyard.operators.staging import keep_invoiced_payments, union_all, unpack_lenient
+from chainyard.operators.staging import (
+    REQUIRED,
+    TYPES,
+    drop_part_plans,
+    keep_invoiced_payments,
+    staged_invoice_ids,
+    target_table,
+    union_all,
+    unpack_lenient,
+)
 
 TableGetter = Callable[[str], DataFrame]
+#: Tables of a batch that are unpacked or appended at the same time.
+AT_ONCE = 8
 
 
 class LenientBatch:
     """Staging rows of one batch of log events, unfit values set to NULL.
 
-    Payments are kept only if their invoice is staged in ``stored`` or in
-    the batch itself, as staging would keep them.
+    Each table is unpacked once and written under ``folder``, so the checks
+    and the appends read plain columns. ``events`` must read the same on
+    every use, as a written batch does. Tables are written side by side:
+    most of a small batch's time is planning.
     """
 
-    def __init__(
-        self,
-        events: DataFrame,
-        stored: TableGetter | None = None,
-        names: list[str] | None = None,
-    ):
+    def __init__(self, events: DataFrame, folder: str, stored: TableGetter, names: list[str] | None = None):
         self.events = events
         self.stored = stored
+        self.folder = folder
         # Tables whose event type occurs in the batch; the others are empty.
         self.names = list(names) if names is not None else [t.name for t in S.STAGING]
-        self._cache: dict[str, DataFrame] = {}
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            self._schemas = dict(zip(self.names, pool.map(self._write, self.names)))
+
+    def _write(self, name: str) -> T.StructType:
+        rows = unpack_lenient(self.events, S.STAGING_BY_NAME[name])
+        rows.write.parquet(f"{self.folder}/{name}")
+        return rows.schema
 
     @property
     def tables(self) -> list[S.StagingTable]:
@@ -45,41 +61,22 @@ class LenientBatch:
 
     def every(self, name: str) -> DataFrame:
         """All unpacked rows of a table, those that can't be staged yet included."""
-        if name not in self._cache:
-            self._cache[name] = unpack_lenient(self.events, S.STAGING_BY_NAME[name])
-        return self._cache[name]
+        return self.events.sparkSession.read.schema(self._schemas[name]).parquet(f"{self.folder}/{name}")
 
     def get(self, name: str) -> DataFrame:
-        """The rows of a table that can be staged: payments wait for their invoice."""
-        rows = self.every(name)
+        """The rows of a table that can be staged: no plans for parts, and payments once their invoice is."""
+        rows = drop_part_plans(self.every(name), S.STAGING_BY_NAME[name])
         if name != "stg_payments":
             return rows
-        sources = [self.every("stg_invoices").select("invoice_id")] if "stg_invoices" in self.names else []
-        if self.stored is not None:
-            sources.append(self.stored("stg_invoices").select("invoice_id"))
-        if not sources:
-            return rows.limit(0)
-        return keep_invoiced_payments(rows, union_all(sources).where(F.col("invoice_id").isNotNull()))
+        invoices = [self.stored("stg_invoices").select("invoice_id")]
+        if "stg_invoices" in self.names:
+            invoices.append(self.every("stg_invoices").select("invoice_id"))
+        return keep_invoiced_payments(rows, staged_invoice_ids(union_all(invoices)))
 
     def staged(self, name: str) -> DataFrame:
         """Rows with the staging columns only."""
         return self.get(name).select(*S.STAGING_BY_NAME[name].column_names)
 
-    def persist(self) -> "LenientBatch":
-        """Keep every unpacked table in executor storage (memory, spilling to disk).
-
-        The first action computes them all in one job; the checks and the
-        appends then read the stored blocks. Only safe over an input that a
-        recomputation reproduces, such as a written pending set.
-        """
-        for t in self.tables:
-            self._cache[t.name] = self.every(t.name).persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        for df in self._cache.values():
-            df.unpersist()
-
 
 def check_primary_key(batch: LenientBatch, stored: TableGetter) -> DataFrame:
     """Staging keys repeated within the batch or already stored.
@@ -126,9 +123,9 @@ def check_primary_key(batch: LenientBatch, stored: TableGetter) -> DataFrame:
 def check_foreign_key(batch: LenientBatch, stored: TableGetter, dims: TableGetter) -> DataFrame:
     """Batch references (non-NULL) with no parent in dimensions, stored staging or the batch.
 
-    All references of all tables become one long table of (parent, value);
-    parent keys are narrowed to the referenced values and one anti join
-    finds the missing ones.
+    All references of all tables become one long table of (parent, value).
+    Its distinct values are compared with the parents' keys, and only values
+    without a parent, few if any, are looked up among the references again.
     """
     frames = []
     for t in batch.tables:
@@ -171,46 +168,27 @@ def check_foreign_key(batch: LenientBatch, stored: TableGetter, dims: TableGette
         .distinct()
         .withColumn("_known", F.lit(True))
     )
-    return (
-        refs.join(known, ["parent", "value"], "left")
-        .where(F.col("_known").isNull())
-        .select("table_name", "source_event_id", "column_name", "value")
-    )
+    missing = wanted.join(known, ["parent", "value"], "left").where(F.col("_known").isNull()).drop("_known")
+    return refs.join(missing, ["parent", "value"]).select("table_name", "source_event_id", "column_name", "value")
 
 
 def _empty(batch: LenientBatch, ddl: str) -> DataFrame:
     return batch.events.sparkSession.createDataFrame([], ddl)
 
 
-def _findings(batch: LenientBatch) -> DataFrame:
-    frames = []
+def _findings(batch: LenientBatch, check: str) -> DataFrame:
     if not batch.tables:
-        return _empty(
-            batch,
-            "table_name string, source_event_id bigint, _is_object boolean, _payload string, "
-            "column_name string, unfit boolean, missing boolean, raw_value string",
-        )
-    for t in batch.tables:
-        rows = batch.every(t.name)
-        frames.append(
-            rows.select(
-                F.lit(t.name).alias("table_name"),
-                "source_event_id",
-                "_is_object",
-                "_payload",
-                F.inline("_findings"),
-            )
-        )
-    return union_all(frames)
+        return _empty(batch, "table_name string, source_event_id bigint, column_name string, raw_value string")
+    found = union_all([
+        batch.every(t.name).select(F.lit(t.name).alias("table_name"), "source_event_id", F.inline("_findings"))
+        for t in batch.tables
+    ])
+    return found.where(F.col("check") == check).drop("check")
 
 
 def check_required(batch: LenientBatch) -> DataFrame:
     """Required staging columns left NULL after defaults (absent, JSON null, unknown kind)."""
-    return (
-        _findings(batch)
-        .where(F.col("_is_object") & F.col("missing"))
-        .select("table_name", "source_event_id", "column_name")
-    )
+    return _findings(batch, REQUIRED).drop("raw_value")
 
 
 def check_types(batch: LenientBatch) -> DataFrame:
@@ -219,21 +197,7 @@ def check_types(batch: LenientBatch) -> DataFrame:
     A payload that is not a JSON object is reported once, as column
     'payload' with the payload text.
     """
-    f = _findings(batch)
-    unfit = f.where(F.col("_is_object") & F.col("unfit")).select(
-        "table_name", "source_event_id", "column_name", "raw_value"
-    )
-    not_object = (
-        f.where(~F.col("_is_object"))
-        .select(
-            "table_name",
-            "source_event_id",
-            F.lit("payload").alias("column_name"),
-            F.col("_payload").alias("raw_value"),
-        )
-        .distinct()
-    )
-    return unfit.unionByName(not_object)
+    return _findings(batch, TYPES)
 
 
 def check_payload_keys(events: DataFrame) -> DataFrame:
@@ -255,13 +219,16 @@ def check_payload_keys(events: DataFrame) -> DataFrame:
     )
 
 
-def violations(batch: LenientBatch, events: DataFrame, stored: TableGetter, dims: TableGetter) -> DataFrame:
-    """All five checks as one table (check, table, event, column, detail), for one action."""
-    pk = check_primary_key(batch, stored).select(
+def violations(batch: LenientBatch, dims: TableGetter, folder: str) -> DataFrame:
+    """The findings of all five checks (check, table, event, column, detail), written under ``folder``.
+
+    The checks run side by side, each with a plan of its own.
+    """
+    pk = check_primary_key(batch, batch.stored).select(
         F.lit("primary_key").alias("check"), "table_name", F.lit(None).cast("bigint").alias("source_event_id"),
         F.lit(None).cast("string").alias("column_name"), F.col("key_value").alias("detail"),
     )
-    fk = check_foreign_key(batch, stored, dims).select(
+    fk = check_foreign_key(batch, batch.stored, dims).select(
         F.lit("foreign_key").alias("check"), "table_name", "source_event_id", "column_name",
         F.col("value").alias("detail"),
     )
@@ -273,9 +240,13 @@ def violations(batch: LenientBatch, events: DataFrame, stored: TableGetter, dims
         F.lit("types").alias("check"), "table_name", "source_event_id", "column_name",
         F.col("raw_value").alias("detail"),
     )
-    keys = check_payload_keys(events).select(
-        F.lit("payload_keys").alias("check"), F.col("event_type").alias("table_name"),
+    keys = check_payload_keys(batch.events).select(
+        F.lit("payload_keys").alias("check"), target_table(F.col("event_type")).alias("table_name"),
         F.lit(None).cast("bigint").alias("source_event_id"), F.col("payload_key").alias("column_name"),
         F.col("event_count").cast("string").alias("detail"),
     )
-    return union_all([pk, fk, req, typ, keys])
+    checks = [pk, fk, req, typ, keys]
+    paths = [f"{folder}/{i}" for i in range(len(checks))]
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(lambda found, path: found.write.parquet(path), checks, paths))
+    return batch.events.sparkSession.read.schema(pk.schema).parquet(*paths)

@@ -18,6 +18,7 @@ from chainyard.functions.payload import typed_member, with_members
 from chainyard.functions.text import UUID_PATTERN
 
 _OBJECT_TEXT = r"^\s*\{"
+TYPES, REQUIRED = "types", "required"
 
 
 def _with_variant(events: DataFrame, table: S.StagingTable) -> DataFrame:
@@ -37,7 +38,7 @@ def _is_object() -> Column:
 
 @lru_cache(maxsize=None)
 def _typed_columns(table: S.StagingTable) -> tuple[list[Column], list[Column], list[Column]]:
-    """Output columns, per-column problem labels, and per-column findings structs.
+    """Output columns, problem labels, and structs that name the check a column breaks.
 
     The expressions depend only on the table's declaration, so they are
     built once per process and reused by every unpack of that table.
@@ -57,16 +58,15 @@ def _typed_columns(table: S.StagingTable) -> tuple[list[Column], list[Column], l
         problems.append(F.when(missing, F.lit(f"{c.name} is required")))
         findings.append(
             F.struct(
+                F.when(m.unfit, F.lit(TYPES)).when(missing, F.lit(REQUIRED)).alias("check"),
                 F.lit(c.name).alias("column_name"),
-                m.unfit.alias("unfit"),
-                missing.alias("missing"),
-                m.raw_json.alias("raw_value"),
+                F.when(m.unfit, m.raw_json).alias("raw_value"),
             )
         )
     return outputs, problems, findings
 
 
-def _drop_part_plans(df: DataFrame, table: S.StagingTable) -> DataFrame:
+def drop_part_plans(df: DataFrame, table: S.StagingTable) -> DataFrame:
     # Plans for parts (ids starting 'P-') are not staged; NULL products are kept.
     if table.name == "stg_sop_snapshots":
         return df.filter(~F.coalesce(F.col("product_id").startswith("P-"), F.lit(False)))
@@ -86,7 +86,7 @@ def unpack(events: DataFrame, table: S.StagingTable) -> DataFrame:
         F.concat_ws("; ", not_object, *problems).alias("_problems"),
         F.col("event_id").alias("_event_id"),
     )
-    rows = _drop_part_plans(fence(rows), table)
+    rows = drop_part_plans(fence(rows), table)
     rows = fail_when(
         rows,
         F.col("_problems") != "",
@@ -103,17 +103,19 @@ def unpack(events: DataFrame, table: S.StagingTable) -> DataFrame:
 def unpack_lenient(events: DataFrame, table: S.StagingTable) -> DataFrame:
     """Typed rows with unfit values set to NULL instead of failing.
 
-    Adds ``_findings`` (one struct per payload column: unfit, missing and raw
-    JSON text) and ``_is_object`` so the checks can report every problem.
+    Adds ``_findings``: the check, column and raw JSON text of every value that
+    doesn't fit or is missing, or one for the whole payload if it is no JSON
+    object. Rows that can't be staged yet are included.
     """
     outputs, _, findings = _typed_columns(table)
+    no_object = F.struct(
+        F.lit(TYPES).alias("check"), F.lit("payload").alias("column_name"), F.col("payload").alias("raw_value")
+    )
+    broken = F.filter(F.array(*findings), lambda f: f["check"].isNotNull())
     rows = _with_variant(events, table).select(
-        *outputs,
-        F.array(*findings).alias("_findings"),
-        _is_object().alias("_is_object"),
-        F.col("payload").alias("_payload"),
+        *outputs, F.when(_is_object(), broken).otherwise(F.array(no_object)).alias("_findings")
     )
-    return _drop_part_plans(fence(rows), table)
+    return fence(rows)
 
 
 def staged_invoice_ids(invoices: DataFrame) -> DataFrame:
@@ -138,14 +140,17 @@ def stage_table(events: DataFrame, name: str, invoices: DataFrame | None = None)
     return rows
 
 
-def route_events(log: DataFrame) -> DataFrame:
-    """Each logged event with the staging table its exact type feeds, or NULL."""
+def target_table(event_type: Column) -> Column:
+    """The staging table that an exact event type feeds, or NULL."""
     mapping = F.create_map(
         *[x for t in S.STAGING for x in (F.lit(t.event_type), F.lit(t.name))]
     )
-    return log.select(
-        "event_id", "event_type", F.element_at(mapping, F.col("event_type")).alias("target_table")
-    )
+    return F.element_at(mapping, event_type)
+
+
+def route_events(log: DataFrame) -> DataFrame:
+    """Each logged event with the staging table its exact type feeds, or NULL."""
+    return log.select("event_id", "event_type", target_table(F.col("event_type")).alias("target_table"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

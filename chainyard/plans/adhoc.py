@@ -39,11 +39,11 @@ def filter_date_range(
 ) -> DataFrame:
     """Rows whose ``column``, taken as a UTC date, lies from ``start`` to ``end`` inclusive.
 
-    The bounds are constants, so on a table partitioned or sorted by the
-    column the filter prunes files; NULL dates never match.
+    The column is compared with constants, so over a stored table the filter
+    reaches the Parquet scan; NULL dates never match.
     """
     lo, hi = date_bounds(start, end)
-    return df.filter(F.to_date(F.col(column)).between(lo, hi))
+    return df.filter((F.col(column) >= lo) & (F.col(column) < F.date_add(hi, 1)))
 
 
 # Lookup of the customer-month mart by year and month.

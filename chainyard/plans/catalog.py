@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,8 +171,7 @@ class FeedContext:
         self.log = self.inputs.event_log()
         self.feed = self.inputs.feed_lines()
         self.mark = E.read_mark(self.log)
-        self.selected = E.select_daily_files(self.feed.select("file_name"), self.mark)
-        self.outcomes = E.line_outcomes(self.feed, self.mark, self.selected)
+        self.outcomes = E.line_outcomes(self.feed, self.mark)
         self._batch: DataFrame | None = None
         self._lenient: Q.LenientBatch | None = None
 
@@ -205,7 +203,7 @@ class FeedContext:
             events = self.batch_events()
             present = {r["event_type"] for r in events.select("event_type").distinct().collect()}
             names = [t.name for t in S.STAGING if t.event_type in present]
-            self._lenient = Q.LenientBatch(events, self.stored(), names).persist()
+            self._lenient = Q.LenientBatch(events, fresh_folder(self.inputs.spark, "unpacked"), self.stored(), names)
         return self._lenient
 
     def dims(self):
@@ -275,22 +273,11 @@ def _warehouse(spark: SparkSession, data_dir: str, seed: bool) -> tuple[Warehous
     return wh, inputs
 
 
-def _master_dims(inputs: InputFolder):
-    """Dimensions from the master tables, each computed once and kept for the job.
-
-    Staging reads them for its reference checks on every run; master data
-    is small next to the log, and keeping it avoids re-running the
-    dimension validations each time.
-    """
-    lazy = LazyWarehouse(inputs.table, inputs.event_log())
-    kept: dict[str, DataFrame] = {}
-
-    def get(name: str) -> DataFrame:
-        if name not in kept:
-            kept[name] = lazy.get(name).persist(StorageLevel.MEMORY_AND_DISK)
-        return kept[name]
-
-    return get
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[Warehouse, InputFolder]:
+    """A fresh warehouse over the folder's stored log, its dimensions loaded from the master tables."""
+    wh, inputs = _warehouse(spark, data_dir, seed=True)
+    J.load_master_data(wh, inputs.table)
+    return wh, inputs
 
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,33 +305,36 @@ def ingest_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, inputs = _warehouse(spark, data_dir, seed=True)
-    return J.stage_events(wh, _master_dims(inputs))
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return J.stage_events(wh)
 
 
 def pending_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events left pending after staging the whole log (all staged types if staging fails)."""
-    wh, inputs = _warehouse(spark, data_dir, seed=True)
-    try:
-        J.stage_events(wh, _master_dims(inputs))
-    except J.StagingRejected:
-        return wh.event_log().filter(F.col("event_type").isin(*S.STAGED_EVENT_TYPES))
+    wh, _ = loaded_warehouse(spark, data_dir)
+    J.try_staging(wh)
     return J.pending_events(wh)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh, inputs = _warehouse(spark, data_dir, seed=True)
-    dims = _master_dims(inputs)
-    J.stage_events(wh, dims)
-    return J.refresh_marts(wh, lambda n: dims(n) if n in S.DIMENSIONS else wh.table(n))
+    wh, _ = loaded_warehouse(spark, data_dir)
+    J.stage_events(wh)
+    return J.refresh_marts(wh)
 
 
 def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the stored log first, then run one daily cycle over the feed."""
-    wh, inputs = _warehouse(spark, data_dir, seed=True)
-    dims = _master_dims(inputs)
-    J.stage_events(wh, dims)
-    return J.daily_incremental_run(wh, inputs.feed_lines(), dims)
+    wh, inputs = loaded_warehouse(spark, data_dir)
+    J.stage_events(wh)
+    return J.daily_incremental_run(wh, inputs.feed_lines())
+
+
+def stage_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the stored log, append the feed's new records, and stage those with a count of each check's findings."""
+    wh, inputs = loaded_warehouse(spark, data_dir)
+    J.stage_events(wh)
+    J.ingest_new_events(wh, inputs.feed_lines())
+    return J.staging_report(wh.spark, J.try_staging(wh))
 
 
 def initial_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ and a re-run completes it. Reports are small DataFrames of row counts.
 from __future__ import annotations
 
 import logging
-import uuid
+from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +25,7 @@ from chainyard.operators import quality as Q
 from chainyard.operators.staging import union_all
 from chainyard.plans.model import build_dimension, build_mart
 from chainyard.session import fresh_folder
-from chainyard.sources.warehouse import Warehouse
+from chainyard.sources.warehouse import DIMENSIONS, MARTS, Warehouse
 
 TableGetter = Callable[[str], DataFrame]
 
@@ -38,23 +39,41 @@ def _report(spark: SparkSession, rows: list[tuple[str, int]], names=("table_name
     return spark.createDataFrame([(a, int(b)) for a, b in rows], schema)
 
 
+@dataclass
+class StagingRun:
+    """What a staging run did: rows written per table, or the violations that kept it from writing.
+
+    ``violations`` holds every finding (check, table_name, source_event_id,
+    column_name, detail) as a written table; ``counts`` their number by check
+    and table.
+    """
+
+    rows: dict[str, int]
+    violations: DataFrame
+    counts: dict[tuple[str, str], int]
+
+
 class StagingRejected(Exception):
-    """A batch broke a staging rule; nothing was written."""
+    """A batch broke a staging rule; nothing was written. ``run`` holds the violations."""
 
-    def __init__(self, violations: DataFrame, sample: list, total: int):
-        self.violations = violations
-        self.sample = sample
-        self.total = total
+    def __init__(self, run: StagingRun):
+        self.run = run
+        self.sample = run.violations.limit(20).collect()
         lines = "; ".join(
             f"{r['check']} {r['table_name']} event={r['source_event_id']} "
             f"column={r['column_name']} detail={r['detail']}"
-            for r in sample
+            for r in self.sample
         )
-        super().__init__(f"{total} staging violation(s), nothing written: {lines}")
+        super().__init__(f"{sum(run.counts.values())} staging violation(s), nothing written: {lines}")
 
 
 class RefreshRejected(Exception):
-    """A rebuilt mart failed its key check; no mart was replaced."""
+    """A rebuilt mart failed its key check; no mart was replaced. ``violations`` holds every bad key."""
+
+    def __init__(self, violations: DataFrame):
+        self.violations = violations
+        sample = "; ".join(f"{r['mart_name']} {r['key_value']} x{r['row_count']}" for r in violations.limit(20).collect())
+        super().__init__(f"{violations.count()} mart key(s) repeat or are NULL, no mart replaced: {sample}")
 
 
 # Dimensions.
@@ -66,12 +85,11 @@ def load_master_data(wh: Warehouse, master: TableGetter) -> DataFrame:
     committed.
     """
     names = list(S.DIMENSIONS)
-    version = wh.next_version(names)
-    for name in names:
-        wh.write_version(name, build_dimension(name, master), version)
+    version = wh.next_version()
+    with ThreadPoolExecutor(Q.AT_ONCE) as pool:
+        list(pool.map(lambda name: wh.write_version(name, build_dimension(name, master), version), names))
     counts = [(name, wh.read_version(name, version).count()) for name in names]
-    for name in names:
-        wh.commit_version(name, version)
+    wh.commit_version(DIMENSIONS, version)
     return _report(wh.spark, counts)
 
 
@@ -92,113 +110,116 @@ class IngestResult:
     late_rows: int
 
 
-def ingest_new_events(wh: Warehouse, feed: DataFrame, select_files: bool = True) -> IngestResult:
+def ingest_new_events(wh: Warehouse, feed: DataFrame, since: E.Mark | None = None) -> IngestResult:
     """Append feed records newer than the log's mark, from well-named daily files.
 
-    With ``select_files=False`` every file of ``feed`` is read (the caller
-    chose them). Returns the appended rows and the kept and late counts.
+    Files are chosen by their date against ``since`` (default: the log's
+    mark) before any line is parsed. The records to keep are written once to
+    a scratch folder, late ones counted on the way, and numbered from there.
+    Returns the appended rows and the kept and late counts.
     """
     mark = wh.mark()
-    if select_files:
-        selected = E.select_daily_files(feed.select("file_name"), mark)
-    else:
-        selected = feed.select("file_name").distinct()
-    outcomes = E.line_outcomes(feed, mark, selected)
-    records = E.new_log_records(E.kept_records(outcomes), mark.max_event_id)
-    rows, folder = wh.append_log(records.select("event_id", "timestamp", "event_type", "payload"))
-    late = outcomes.filter(F.col("selected") & (F.col("reason") == E.LATE)).count()
-    return IngestResult(wh.read_batch("event_log", folder), rows, late)
+    outcomes = E.line_outcomes(feed.where(E.is_selected(since or mark)), mark)
+    seen = Observation()
+    kept = outcomes.observe(seen, F.count(F.when(F.col("reason") == E.LATE, 1)).alias("late")).where("reason IS NULL")
+    kept = kept.select("file_name", "line_no", "ts", "event_type", "payload")
+    folder = fresh_folder(wh.spark, "feed-records")
+    kept.write.parquet(folder)
+    records = E.new_log_records(wh.spark.read.schema(kept.schema).parquet(folder), mark.max_event_id)
+    rows, batch = wh.append_log(records.select("event_id", "timestamp", "event_type", "payload"))
+    return IngestResult(wh.read_batch("event_log", batch), rows, seen.get.get("late", 0))
 
 
 # Staging.
 def pending_events(wh: Warehouse) -> DataFrame:
     """Log events of the staged types whose id is in no staging table.
 
-    Candidates are the log batches above the last successful staging run's
-    mark plus the events that run left pending; without a recorded run they
-    are the whole log. They are matched with the lineage ids of every
-    staging table (one bigint column each), keeping only ids at or above the
-    lowest candidate id, which Parquet statistics prune. A daily run thus
-    reads the new log batches, not the whole log.
+    These are the log batches above the last successful staging run's mark
+    and the events that run left pending; without a recorded run, the whole
+    log. Only a run that stopped half way can have staged any of them, so
+    only staging batches written after the record are compared.
 
     The match is a left join keeping unmatched rows: an anti join would be
-    pushed into both branches of the candidate union and read every staging
-    table twice.
+    pushed into both branches of the candidate union and read the staged ids
+    twice.
     """
-    mark, low, carried = wh.staged_mark()
+    mark, run, carried = wh.staged_mark()
     candidates = wh.event_log(after=mark)
     if carried is not None:
         candidates = carried.unionByName(candidates)
-    staged = union_all([
-        wh.read_append(t.name).select("source_event_id").filter(F.col("source_event_id") >= F.lit(low))
-        for t in S.STAGING
-    ])
-    staged_ids = staged.select(F.col("source_event_id").alias("event_id"), F.lit(True).alias("_staged"))
-    return (
-        candidates
-        .filter(F.col("event_type").isin(*S.STAGED_EVENT_TYPES))
-        .join(staged_ids, "event_id", "left")
-        .filter(F.col("_staged").isNull())
-        .drop("_staged")
-    )
+    candidates = candidates.filter(F.col("event_type").isin(*S.STAGED_EVENT_TYPES))
+    staged = wh.staged_after(run)
+    if staged is None:
+        return candidates
+    staged = staged.select(F.col("source_event_id").alias("event_id"), F.lit(True).alias("_staged"))
+    return candidates.join(staged, "event_id", "left").filter(F.col("_staged").isNull()).drop("_staged")
 
 
-def stage_events(wh: Warehouse, dims: TableGetter | None = None, scratch: str | None = None) -> DataFrame:
-    """Stage all pending events, validated all-or-nothing; report rows inserted per table.
+#: Tables whose events may have to wait for a later run, or for ever.
+_MAY_WAIT = ("stg_payments", "stg_sop_snapshots")
 
-    The pending set is written once to a scratch folder partitioned by
-    event type (each staging table then reads only its own type), so it
-    cannot change while the tables it is compared with grow. The unpacked
-    tables are cached; all five checks run as one union and one action
-    before the first write, and any violation raises
-    :class:`StagingRejected` with nothing written. Tables are appended
-    parents first.
+
+def try_staging(wh: Warehouse, dims: TableGetter | None = None) -> StagingRun:
+    """Stage all pending events, or none if any breaks a rule.
+
+    The pending set is written once to a scratch folder partitioned by event
+    type, so it cannot change while the tables it is compared with grow. It
+    is unpacked once into files, which all five checks read. Without findings
+    the rows are written beside their tables and then published, parents
+    first.
     """
     spark = wh.spark
-    dims = dims or wh.table
-    scratch = scratch or fresh_folder(spark, "pending")
+    scratch = fresh_folder(spark, "pending")
     # Taken before the pending set is listed: a batch appended in between is
     # then simply a candidate again next run.
-    covered = wh.mark().max_event_id
+    covered, run = wh.mark().max_event_id, wh.staged_mark()[1] + 1
     pending = pending_events(wh)
-    pending.write.partitionBy("event_type").parquet(f"{scratch}/pending")
-    # An empty pending set leaves no file to take the schema from.
-    events = spark.read.schema(pending.schema).parquet(f"{scratch}/pending").select(
-        "event_id", "timestamp", "event_type", "payload"
-    )
-    stored = wh.read_append
-    # At most seventeen type names reach the driver; tables of absent types stay untouched.
-    present = {r["event_type"] for r in events.select("event_type").distinct().collect()}
-    if not present:
-        wh.record_staged(covered, events)
-        return _report(spark, [(t.name, 0) for t in S.STAGING], ("table_name", "rows_inserted"))
+    pending.write.partitionBy("event_type").parquet(f"{scratch}/events")
+    # The schema is given since an empty pending set leaves no file to take it from.
+    events = spark.read.schema(pending.schema).parquet(f"{scratch}/events").select(*pending.columns)
+    present = {n.removeprefix("event_type=") for n in wh.fs.names(f"{scratch}/events")}
     names = [t.name for t in S.STAGING if t.event_type in present]
-    batch = Q.LenientBatch(events, stored, names).persist()
-    try:
-        problems = Q.violations(batch, events, stored, dims)
-        sample = problems.limit(20).collect()
-        if sample:
-            raise StagingRejected(problems, sample, problems.count())
-        run_id = f"{uuid.uuid4().hex[:16]}"
-        counts = []
-        for name in S.STAGING_WRITE_ORDER:
-            rows = wh.append(name, batch.staged(name), run_id) if name in names else 0
-            counts.append((name, rows))
-        written = [
-            wh.read_batch(name, f"batch={run_id}").select("source_event_id")
-            for name, rows in counts if rows
-        ]
-        left = events.filter(F.col("event_id") <= F.lit(covered))
-        if written:
-            left = left.join(
-                union_all(written).withColumnRenamed("source_event_id", "event_id"), "event_id", "left_anti"
-            )
-        wh.record_staged(covered, left)
-    finally:
-        batch.unpersist()
-    order = {t.name: i for i, t in enumerate(S.STAGING)}
-    counts.sort(key=lambda c: order[c[0]])
-    return _report(spark, counts, ("table_name", "rows_inserted"))
+
+    batch = Q.LenientBatch(events, f"{scratch}/unpacked", wh.read_append, names)
+    found = Q.violations(batch, dims or wh.table, f"{scratch}/violations")
+    counts = {(r["check"], r["table_name"]): r["count"] for r in found.groupBy("check", "table_name").count().collect()}
+    if counts:
+        return StagingRun({}, found, counts)
+
+    with ThreadPoolExecutor(Q.AT_ONCE) as pool:
+        written = dict(zip(names, pool.map(lambda name: wh.write_hidden(name, batch.staged(name)), names)))
+    for name in S.STAGING_WRITE_ORDER:
+        folder, rows = written.get(name, ("", 0))
+        if rows:
+            wh.publish(name, folder, run)
+    waiting = events.filter(F.col("event_type").isin(*[S.STAGING_BY_NAME[n].event_type for n in _MAY_WAIT]))
+    staged = wh.staged_after(run - 1, _MAY_WAIT)
+    if staged is not None:
+        waiting = waiting.join(staged.withColumnRenamed("source_event_id", "event_id"), "event_id", "left_anti")
+    wh.record_staged(covered, run, waiting.filter(F.col("event_id") <= F.lit(covered)))
+    return StagingRun({name: rows for name, (_, rows) in written.items()}, found, {})
+
+
+def stage_events(wh: Warehouse, dims: TableGetter | None = None) -> DataFrame:
+    """Stage all pending events and report the rows inserted per table.
+
+    Any violation raises :class:`StagingRejected` with nothing written.
+    """
+    run = try_staging(wh, dims)
+    if run.counts:
+        raise StagingRejected(run)
+    return _report(wh.spark, [(t.name, run.rows.get(t.name, 0)) for t in S.STAGING], ("table_name", "rows_inserted"))
+
+
+def staging_report(spark: SparkSession, run: StagingRun) -> DataFrame:
+    """Rows inserted and the number of findings of each check, one row per staging table."""
+    checks = {
+        "primary_key": "primary_key_violations", "foreign_key": "foreign_key_violations",
+        "required": "required_violations", "types": "type_violations", "payload_keys": "payload_key_violations",
+    }
+    rows = [(t.name, run.rows.get(t.name, 0), *(run.counts.get((c, t.name), 0) for c in checks)) for t in S.STAGING]
+    columns = ["table_name string", *(f"{c} bigint" for c in ("rows_inserted", *checks.values()))]
+    return spark.createDataFrame(rows, ", ".join(columns))
 
 
 # Marts.
@@ -231,19 +252,15 @@ def refresh_marts(wh: Warehouse, get: TableGetter | None = None) -> DataFrame:
     written files, and only if all keys hold are the nine versions committed.
     """
     get = get or wh.table
-    version = wh.next_version(S.MART_NAMES)
-    for name in S.MART_NAMES:
-        wh.write_version(name, build_mart(name, get, check_key=False), version)
+    version = wh.next_version()
+    with ThreadPoolExecutor(Q.AT_ONCE) as pool:
+        list(pool.map(lambda name: wh.write_version(name, build_mart(name, get, check_key=False), version), S.MART_NAMES))
     written = {name: wh.read_version(name, version) for name in S.MART_NAMES}
-    bad = mart_key_violations(written).limit(20).collect()
-    if bad:
-        raise RefreshRejected(
-            "mart keys repeat or are NULL, no mart replaced: "
-            + "; ".join(f"{r['mart_name']} {r['key_value']} x{r['row_count']}" for r in bad)
-        )
+    bad = mart_key_violations(written)
+    if not bad.isEmpty():
+        raise RefreshRejected(bad)
     counts = [(name, df.count()) for name, df in written.items()]
-    for name in S.MART_NAMES:
-        wh.commit_version(name, version)
+    wh.commit_version(MARTS, version)
     return _report(wh.spark, counts, ("mart_name", "row_count"))
 
 
@@ -252,18 +269,17 @@ def daily_incremental_run(wh: Warehouse, feed: DataFrame, dims: TableGetter | No
     """Ingest new feed records, stage the pending events, rebuild the marts.
 
     Reports rows written per table by this run. If the new batch breaks a
-    staging rule, the violations are logged, every staging table reports 0 and the marts are rebuilt from
-    the earlier staging; the appended log rows stay.
+    staging rule, the violations are logged, every staging table reports 0
+    and the marts are rebuilt from the earlier staging; the appended log rows
+    stay.
     """
     dims = dims or wh.table
     ingest = ingest_new_events(wh, feed)
     rows = [("event_log", ingest.kept_rows)]
-    try:
-        staged = {r["table_name"]: r["rows_inserted"] for r in stage_events(wh, dims).collect()}
-    except StagingRejected as rejected:
-        _log.warning("staging wrote nothing: %s", rejected)
-        staged = {}
-    rows += [(t.name, staged.get(t.name, 0)) for t in S.STAGING]
+    staged = try_staging(wh, dims)
+    if staged.counts:
+        _log.warning("%s", StagingRejected(staged))
+    rows += [(t.name, staged.rows.get(t.name, 0)) for t in S.STAGING]
 
     def get(name: str) -> DataFrame:
         return dims(name) if name in S.DIMENSIONS else wh.table(name)
@@ -276,28 +292,35 @@ def daily_incremental_run(wh: Warehouse, feed: DataFrame, dims: TableGetter | No
 def initial_build(wh: Warehouse, master: TableGetter, feed: DataFrame) -> DataFrame:
     """Build a warehouse from nothing: tables, dimensions, history backfill, staging, marts.
 
-    Reports each table's row count after the build.
+    Reports each table's row count after the build and the violations found
+    in it. With any violation staging writes nothing, and the marts are built
+    from empty staging tables.
     """
     wh.create_tables()
     load_master_data(wh, master)
     backfill_events(wh, feed)
-    stage_events(wh)
+    staged = try_staging(wh)
     refresh_marts(wh)
     rows = [(name, wh.table(name).count()) for name in S.DIMENSIONS]
     rows.append(("event_log", wh.event_log().count()))
     rows += [(t.name, wh.table(t.name).count()) for t in S.STAGING]
     rows += [(m, wh.table(m).count()) for m in S.MART_NAMES]
-    return _report(wh.spark, rows)
+    violations = Counter()
+    for (_, name), n in staged.counts.items():
+        violations[name] += n
+    return wh.spark.createDataFrame(
+        [(name, n, violations[name]) for name, n in rows], "table_name string, row_count bigint, violations bigint"
+    )
 
 
 def upsert_sales_revenue(wh: Warehouse, existing: DataFrame, fresh: DataFrame) -> DataFrame:
     """Store ``existing`` as the current sales-revenue mart, then merge ``fresh`` as a new version."""
     table = "mart_sales_revenue"
-    first = wh.next_version([table])
+    first = wh.next_version()
     wh.write_version(table, existing, first)
     wh.commit_version(table, first)
     merged = M.upsert_sales_revenue(wh.read_replace(table), fresh)
-    second = wh.next_version([table])
+    second = wh.next_version()
     wh.write_version(table, merged, second)
     wh.commit_version(table, second)
     return wh.read_replace(table)
@@ -312,7 +335,7 @@ def table_listing(wh: Warehouse) -> DataFrame:
     for t in S.STAGING:
         rows.append((t.name, "staging", t.schema().simpleString()))
     for m in S.MART_NAMES:
-        rows.append((m, "mart", ",".join(S.MART_KEYS[m])))
+        rows.append((m, "mart", wh.read_replace(m).schema.simpleString()))
     schema = T.StructType(
         [T.StructField("table_name", T.StringType()), T.StructField("kind", T.StringType()),
          T.StructField("columns", T.StringType())]

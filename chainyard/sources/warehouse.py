@@ -7,8 +7,9 @@ Layout, per table folder under ``root``:
   ``_tmp-`` folder first and renamed into place when complete, so readers
   never see part of a batch. Readers skip names starting with ``_``.
 * replace tables (dimensions and marts) hold one sub-folder per version,
-  ``version=<n>``, and an empty ``_committed-<n>`` marker; readers take the
-  highest committed version, so a replacement becomes visible at once.
+  ``version=<n>``. An empty marker ``_commits/<n>_<group>`` makes that version
+  of every table of a group current at once; a group is ``dimensions``,
+  ``marts`` or a single table.
 
 Event log batches carry their largest event id and latest event time in the
 folder name (``batch=<first>_<last>_<max time micros>``), so the log's mark
@@ -16,16 +17,17 @@ comes from a listing of folder names instead of a scan of the log. An
 existing log can be adopted in place as the seed; its mark is read once.
 
 A successful staging run records, under ``_staged/``, the largest log id it
-covered and the events of that range it left pending (``mark=<id>_<lowest
-pending id>_<time>``), so the next run reads only newer log batches and that
-small remainder instead of the whole log.
+covered, its number and the events of that range it left pending
+(``mark=<id>_<run>``), so the next run reads only newer log batches and that
+small remainder instead of the whole log. Staging batches carry the number of
+their run; those above the last recorded one come from a stopped run.
 """
 
 from __future__ import annotations
 
 import re
-import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +35,16 @@ from pyspark.sql import types as T
 
 from chainyard import schemas as S
 from chainyard.operators.events import Mark, read_mark
+from chainyard.plans.model import build_mart
 from chainyard.session import configure_session
 
 _BATCH = re.compile(r"^batch=(.+)$")
 _LOG_BATCH = re.compile(r"^batch=(\d+)_(\d+)_(-?\d+)$")
-_COMMITTED = re.compile(r"^_committed-(\d+)$")
+_RUN_BATCH = re.compile(r"^batch=(\d+)-")
+_COMMITTED = re.compile(r"^(\d+)_(\w+)$")
+_VERSION = re.compile(r"^version=(\d+)$")
 _SEED = re.compile(r"^_seed-(\d+)_(-?\d+|none)$")
-_STAGED = re.compile(r"^mark=(\d+)_(\d+)_(\d+)$")
+_STAGED = re.compile(r"^mark=(\d+)_(\d+)$")
 
 
 class FileSystem:
@@ -65,6 +70,10 @@ class FileSystem:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def date(self, path: str, millis: int) -> None:
+        """Set the time at which a file counts as changed."""
+        self._fs(path).setTimes(self._path(path), millis, -1)
+
     def names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
@@ -83,6 +92,7 @@ def _schema_of(name: str) -> T.StructType:
 
 APPEND_TABLES = ("event_log",) + tuple(t.name for t in S.STAGING)
 REPLACE_TABLES = tuple(S.DIMENSIONS) + S.MART_NAMES
+DIMENSIONS, MARTS = "dimensions", "marts"
 
 
 class Warehouse:
@@ -120,19 +130,16 @@ class Warehouse:
             df = self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
-    def append(self, table: str, df: DataFrame, batch_id: str) -> int:
-        """Write ``df`` as one new batch of ``table``; returns rows written (0 writes nothing).
-
-        The rows land in a hidden folder first; only a complete, non-empty
-        batch is renamed into the table.
-        """
+    def write_hidden(self, table: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` beside the batches of ``table``, not yet visible; returns the folder and its rows."""
         schema = _schema_of(table)
         tmp = f"{self.path(table)}/_tmp-{uuid.uuid4().hex}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(tmp)
-        rows = self.spark.read.parquet(tmp).count()
-        if rows:
-            self.fs.rename(tmp, f"{self.path(table)}/batch={batch_id}")
-        return rows
+        return tmp, self.spark.read.schema(schema).parquet(tmp).count()
+
+    def publish(self, table: str, hidden: str, run: int) -> None:
+        """Make a written folder a batch of ``table`` that belongs to a staging run."""
+        self.fs.rename(hidden, f"{self.path(table)}/batch={run}-{uuid.uuid4().hex[:16]}")
 
     # Event log.
     def event_log(self, after: int = 0) -> DataFrame:
@@ -165,30 +172,38 @@ class Warehouse:
         return f"{self.root}/_staged"
 
     def staged_mark(self) -> tuple[int, int, DataFrame | None]:
-        """The latest staging record: (largest covered log id, lowest id still pending, pending rows).
+        """The latest staging record: (largest covered log id, number of the run, events it left pending).
 
-        ``(0, 1, None)`` when no staging run has succeeded yet.
+        ``(0, 0, None)`` when no staging run has succeeded yet.
         """
         found = [
-            (int(m.group(1)), int(m.group(3)), int(m.group(2)), name)
+            (int(m.group(2)), int(m.group(1)), name)
             for name in self.fs.names(self._staged_path())
             if (m := _STAGED.match(name))
         ]
         if not found:
-            return 0, 1, None
-        mark, _, low, name = max(found)
+            return 0, 0, None
+        run, mark, name = max(found)
         rows = self.spark.read.schema(S.EVENT_LOG_SCHEMA).parquet(f"{self._staged_path()}/{name}")
-        return mark, low, rows.select(*S.EVENT_LOG_SCHEMA.fieldNames())
+        return mark, run, rows.select(*S.EVENT_LOG_SCHEMA.fieldNames())
 
-    def record_staged(self, mark: int, pending: DataFrame) -> str:
-        """Record that every log event up to ``mark`` is staged except ``pending``."""
+    def staged_after(self, run: int, tables: Iterable[str] = tuple(S.STAGING_BY_NAME)) -> DataFrame | None:
+        """Log ids in the staging batches that runs after ``run`` wrote; None without such batches."""
+        schema = T.StructType([T.StructField("source_event_id", T.LongType())])
+        paths = [
+            f"{self.path(table)}/{name}"
+            for table in tables
+            for name in self._batch_folders(table)
+            if (m := _RUN_BATCH.match(name)) and int(m.group(1)) > run
+        ]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else None
+
+    def record_staged(self, mark: int, run: int, pending: DataFrame) -> None:
+        """Record that run ``run`` staged every log event up to ``mark`` except ``pending``."""
         schema = S.EVENT_LOG_SCHEMA
         tmp = f"{self._staged_path()}/_tmp-{uuid.uuid4().hex}"
         pending.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(tmp)
-        low = self.spark.read.schema(schema).parquet(tmp).agg(F.min("event_id")).first()[0]
-        folder = f"mark={mark}_{mark + 1 if low is None else low}_{time.time_ns()}"
-        self.fs.rename(tmp, f"{self._staged_path()}/{folder}")
-        return folder
+        self.fs.rename(tmp, f"{self._staged_path()}/mark={mark}_{run}")
 
     def _seed_mark(self) -> Mark | None:
         if not self.seed_log:
@@ -242,23 +257,18 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/{folder}")
 
     # Replace tables.
-    def _versions(self, table: str) -> list[int]:
-        return sorted(
-            int(m.group(1)) for n in self.fs.names(self.path(table)) if (m := _COMMITTED.match(n))
-        )
+    def _commits(self) -> list[tuple[int, str]]:
+        names = self.fs.names(f"{self.root}/_commits")
+        return [(int(m.group(1)), m.group(2)) for n in names if (m := _COMMITTED.match(n))]
 
     def current_version(self, table: str) -> int | None:
-        versions = self._versions(table)
-        return versions[-1] if versions else None
-
-    def next_version(self, tables: tuple[str, ...] | list[str]) -> int:
-        seen = [0]
-        for t in tables:
-            for n in self.fs.names(self.path(t)):
-                m = re.match(r"^(?:version=|_committed-)(\d+)$", n)
-                if m:
-                    seen.append(int(m.group(1)))
-        return max(seen) + 1
+        groups = (table, DIMENSIONS if table in S.DIMENSIONS else MARTS)
+        return max((version for version, group in self._commits() if group in groups), default=None)
+
+    def next_version(self) -> int:
+        """A version number that no replace table has used."""
+        written = [int(m.group(1)) for t in REPLACE_TABLES for n in self.fs.names(self.path(t)) if (m := _VERSION.match(n))]
+        return max([0, *written]) + 1
 
     def write_version(self, table: str, df: DataFrame, version: int) -> str:
         """Write a new, not yet visible version of a replace table."""
@@ -268,19 +278,22 @@ class Warehouse:
         self.fs.rename(tmp, final)
         return final
 
-    def commit_version(self, table: str, version: int) -> None:
-        self.fs.mkdirs(f"{self.path(table)}/_committed-{version}")
+    def commit_version(self, group: str, version: int) -> None:
+        """Make a version current in every table of ``group`` (or the one table named) in one step."""
+        self.fs.mkdirs(f"{self.root}/_commits/{version}_{group}")
 
     def read_version(self, table: str, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(table)}/version={version}")
 
     def read_replace(self, table: str) -> DataFrame:
         version = self.current_version(table)
-        if version is None:
-            if table in S.DIMENSIONS:
-                return self.spark.createDataFrame([], _schema_of(table))
-            raise FileNotFoundError(f"{table} has no committed version under {self.root}")
-        return self.read_version(table, version)
+        if version is not None:
+            return self.read_version(table, version)
+        if table in S.DIMENSIONS:
+            return self.spark.createDataFrame([], _schema_of(table))
+        # A mart's columns are those of its query.
+        empty = build_mart(table, lambda name: self.spark.createDataFrame([], _schema_of(name)), check_key=False)
+        return self.spark.createDataFrame([], empty.schema)
 
     # Any table.
     def table(self, name: str) -> DataFrame:
@@ -291,12 +304,8 @@ class Warehouse:
         return self.read_replace(name)
 
     def register_views(self) -> list[str]:
-        """Register every readable table as a temporary view named as the table."""
-        names = []
-        for name in APPEND_TABLES + REPLACE_TABLES:
-            try:
-                self.table(name).createOrReplaceTempView(name)
-                names.append(name)
-            except FileNotFoundError:
-                continue
+        """Register every table as a temporary view named as the table."""
+        names = [*APPEND_TABLES, *REPLACE_TABLES]
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
         return names

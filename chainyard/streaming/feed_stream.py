@@ -57,21 +57,17 @@ def stream_events(
     report = StreamReport()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        feed = lines_with_positions(batch)
-        selected = E.select_daily_files(feed.select("file_name"), start)
-        names = [r["file_name"] for r in selected.collect()]
+        names = [r["file_name"] for r in E.select_daily_files(batch, start).collect()]
         report.files.extend(names)
         if not names:
             return
-        rows = feed.join(selected.select("file_name"), "file_name", "left_semi")
-        result = J.ingest_new_events(wh, rows, select_files=False)
+        result = J.ingest_new_events(wh, lines_with_positions(batch), since=start)
         report.appended.append(result.kept_rows)
         report.late.append(result.late_rows)
         # A batch repeated after a stop keeps no rows, but may have left some unstaged.
-        try:
-            J.stage_events(wh, dims)
-        except J.StagingRejected as rejected:
-            report.rejected_batches.append(f"{','.join(names)}: {rejected}")
+        staged = J.try_staging(wh, dims)
+        if staged.counts:
+            report.rejected_batches.append(f"{','.join(names)}: {J.StagingRejected(staged)}")
 
     raw = (
         spark.readStream.format("text")

@@ -70,10 +70,9 @@ def test_mark_is_strict_and_bad_times_drop(spark):
         ("2024-01-02.jsonl", 6, line("2024-01-02T05:00:00.5Z")),
         ("2024-01-02.jsonl", 7, line("2024-01-02T05:00:00.5Z")),
     ])
-    selected = E.select_daily_files(rows.select("file_name"), mark)
-    out = {r.line_no: r.reason for r in E.line_outcomes(rows, mark, selected).collect()}
+    out = {r.line_no: r.reason for r in E.line_outcomes(rows, mark).collect()}
     assert out == {1: "late", 2: "late", 3: "late", 4: None, 5: "bad_time", 6: None, 7: None}
-    kept = E.new_log_records(E.kept_records(E.line_outcomes(rows, mark, selected)), mark.max_event_id)
+    kept = E.new_log_records(E.kept_records(E.line_outcomes(rows, mark)), mark.max_event_id)
     ids = {r.line_no: r.event_id for r in kept.collect()}
     assert ids == {4: 101, 6: 102, 7: 103}
 
@@ -103,8 +102,7 @@ def test_quality_report_law(spark):
         ("2024-01-02.jsonl", 5, line("2024-01-03T00:00:00Z")),
         ("notes.jsonl", 1, line("2024-01-03T00:00:00Z")),
     ])
-    selected = E.select_daily_files(rows.select("file_name"), mark)
-    report = {r.file_name: r for r in E.feed_quality_report(E.line_outcomes(rows, mark, selected)).collect()}
+    report = {r.file_name: r for r in E.feed_quality_report(E.line_outcomes(rows, mark)).collect()}
     r = report["2024-01-02.jsonl"]
     assert r.selected and (r.total_lines, r.blank_lines, r.rejected_lines, r.bad_time_rows, r.late_rows, r.kept_rows) == (5, 1, 1, 1, 1, 1)
     n = report["notes.jsonl"]

@@ -6,6 +6,7 @@ All events and feed lines below are invented for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -14,6 +15,7 @@ from chainyard import schemas as S
 from chainyard.operators import marts as M
 from chainyard.plans import jobs as J
 from chainyard.session import fresh_folder
+from chainyard.sources.tables import InputFolder
 from chainyard.sources.warehouse import Warehouse
 from tests.helpers import feed, log, uuid_of
 
@@ -58,8 +60,8 @@ def test_payment_left_pending_is_staged_when_its_invoice_arrives(spark):
     ])
     first = {r.table_name: r.rows_inserted for r in J.stage_events(wh, _dims(spark)).collect()}
     assert first["stg_orders"] == 2 and first["stg_payments"] == 0
-    mark, low, carried = wh.staged_mark()
-    assert (mark, low) == (3, 2) and [r.event_id for r in carried.collect()] == [2]
+    mark, run, carried = wh.staged_mark()
+    assert (mark, run) == (3, 1) and wh.staged_after(run) is None and [r.event_id for r in carried.collect()] == [2]
     assert wh.event_log(after=mark).inputFiles() == []
     rows, folder = wh.append_log(log(spark, [
         (4, "2024-01-03T00:00:00Z", "InvoiceCreated",
@@ -147,3 +149,81 @@ def test_variance_out_of_range_fails_with_and_without_key_check(spark):
         mart = M.mart_forecast_vs_actual(forecasts, orders, _dims(spark)("dim_products"), check_key)
         with pytest.raises(Exception, match="variance_pct out of range"):
             mart.collect()
+
+
+ORDER = {"order_id": uuid_of(1), "customer_id": "C-1"}
+
+
+def test_staging_stopped_before_its_record_is_completed(spark, monkeypatch):
+    wh = _seeded(spark, [
+        (1, "2024-01-01T00:00:00Z", "SalesOrderCreated", ORDER),
+        (2, "2024-01-02T00:00:00Z", "BackorderCreated", {"order_id": uuid_of(1)}),
+    ])
+    publish = Warehouse.publish
+
+    def stop_at_backorders(self, table, hidden, run):
+        if table == "stg_backorders":
+            raise KeyboardInterrupt
+        publish(self, table, hidden, run)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "publish", stop_at_backorders)
+        with pytest.raises(KeyboardInterrupt):
+            J.try_staging(wh, _dims(spark))
+    run = J.try_staging(wh, _dims(spark))
+    assert not run.counts and run.rows == {"stg_backorders": 1}
+    assert wh.read_append("stg_orders").count() == wh.read_append("stg_backorders").count() == 1
+
+
+def test_every_check_reports_its_findings(spark):
+    wh = _seeded(spark, [
+        (1, "2024-01-01T00:00:00Z", "SalesOrderCreated", ORDER),
+        (2, "2024-01-01T00:00:00Z", "SalesOrderCreated", ORDER | {"customer_id": "C-2", "colour": "red"}),
+        (3, "2024-01-01T00:00:00Z", "SalesOrderCreated", {"order_id": uuid_of(3), "qty": "many"}),
+        (4, "2024-01-01T00:00:00Z", "SalesOrderCreated", {"customer_id": "C-1"}),
+        (5, "2024-01-01T00:00:00Z", "SalesOrderCreated", "[1]"),
+    ])
+    run = J.try_staging(wh, _dims(spark))
+    found = {(r["check"], r["source_event_id"], r["column_name"], r["detail"]) for r in run.violations.collect()}
+    assert found == {
+        ("primary_key", None, None, uuid_of(1)), ("foreign_key", 2, "customer_id", "C-2"),
+        ("payload_keys", None, "colour", "1"), ("types", 3, "qty", '"many"'), ("required", 4, "order_id", None),
+        ("types", 5, "payload", "[1]"),
+    }
+    report = {r.table_name: r for r in J.staging_report(spark, run).collect()}
+    assert len(report) == 17 and report["stg_orders"].type_violations == 2 and report["stg_orders"].rows_inserted == 0
+
+
+def test_key_already_stored_is_rejected(spark):
+    wh = _seeded(spark, [(1, "2024-01-01T00:00:00Z", "SalesOrderCreated", ORDER)])
+    J.stage_events(wh, _dims(spark))
+    wh.append_log(log(spark, [(2, "2024-01-02T00:00:00Z", "SalesOrderCreated", ORDER)]))
+    assert J.try_staging(wh, _dims(spark)).counts == {("primary_key", "stg_orders"): 1}
+
+
+def test_versions_of_a_group_become_current_together(spark):
+    wh = _seeded(spark, [(1, "2024-01-01T00:00:00Z", "SalesOrderCreated", ORDER)])
+    dims = _dims(spark)
+    for name in S.DIMENSIONS:
+        wh.write_version(name, dims(name), 1)
+        assert wh.current_version(name) is None and wh.table(name).isEmpty()
+    wh.commit_version("dimensions", 1)
+    assert {wh.current_version(name) for name in S.DIMENSIONS} == {1}
+    assert wh.next_version() == 2 and wh.current_version("mart_logistics") is None
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_initial_build_counts_rows_and_violations(spark, data_root, copies):
+    master = InputFolder(spark, f"{data_root}/sf0.001").table
+    order = {
+        "order_id": uuid_of(1),
+        "customer_id": master("customer_master").first().customer_id,
+        "product_id": master("product_master").first().product_id,
+    }
+    line = json.dumps({"timestamp": "2024-01-02T01:00:00Z", "event_type": "SalesOrderCreated", "payload": order})
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    lines = feed(spark, [("history.jsonl", n, line) for n in range(copies)])
+    built = {r.table_name: r for r in J.initial_build(wh, master, lines).collect()}
+    assert len(built) == 33 and built["dim_customers"].row_count > 0 and built["event_log"].row_count == copies
+    assert (built["stg_orders"].row_count, built["stg_orders"].violations) == ((1, 0) if copies == 1 else (0, 1))
+    assert built["mart_orders_fulfillment"].row_count == built["stg_orders"].row_count
