@@ -148,10 +148,10 @@ def check_foreign_key(batch: LenientBatch, stored: TableGetter, dims: TableGette
             )
         )
     if not frames:
-        frames = [_empty(batch, "table_name string, source_event_id bigint, column_name string, value string, parent string")]
+        return _empty(batch, "table_name string, source_event_id bigint, column_name string, value string")
     refs = union_all(frames).where(F.col("value").isNotNull())
     parents = []
-    for parent in sorted({p for t in S.STAGING for _, p, _ in S.references_of(t)}):
+    for parent in sorted({p for t in batch.tables for _, p, _ in S.references_of(t)}):
         key = S.DIMENSION_KEYS.get(parent) or S.STAGING_BY_NAME[parent].key
         if parent in S.DIMENSIONS:
             sources = [dims(parent)]
@@ -222,31 +222,31 @@ def check_payload_keys(events: DataFrame) -> DataFrame:
 def violations(batch: LenientBatch, dims: TableGetter, folder: str) -> DataFrame:
     """The findings of all five checks (check, table, event, column, detail), written under ``folder``.
 
-    The checks run side by side, each with a plan of its own.
+    The checks are planned and run side by side.
     """
-    pk = check_primary_key(batch, batch.stored).select(
-        F.lit("primary_key").alias("check"), "table_name", F.lit(None).cast("bigint").alias("source_event_id"),
-        F.lit(None).cast("string").alias("column_name"), F.col("key_value").alias("detail"),
-    )
-    fk = check_foreign_key(batch, batch.stored, dims).select(
-        F.lit("foreign_key").alias("check"), "table_name", "source_event_id", "column_name",
-        F.col("value").alias("detail"),
-    )
-    req = check_required(batch).select(
-        F.lit("required").alias("check"), "table_name", "source_event_id", "column_name",
-        F.lit(None).cast("string").alias("detail"),
-    )
-    typ = check_types(batch).select(
-        F.lit("types").alias("check"), "table_name", "source_event_id", "column_name",
-        F.col("raw_value").alias("detail"),
-    )
-    keys = check_payload_keys(batch.events).select(
-        F.lit("payload_keys").alias("check"), target_table(F.col("event_type")).alias("table_name"),
-        F.lit(None).cast("bigint").alias("source_event_id"), F.col("payload_key").alias("column_name"),
-        F.col("event_count").cast("string").alias("detail"),
-    )
-    checks = [pk, fk, req, typ, keys]
-    paths = [f"{folder}/{i}" for i in range(len(checks))]
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    # Each check with its source_event_id, column_name and detail.
+    checks = {
+        "primary_key": (lambda: check_primary_key(batch, batch.stored), number, text, F.col("key_value")),
+        "foreign_key": (
+            lambda: check_foreign_key(batch, batch.stored, dims), F.col("source_event_id"), F.col("column_name"), F.col("value")
+        ),
+        "required": (lambda: check_required(batch), F.col("source_event_id"), F.col("column_name"), text),
+        "types": (lambda: check_types(batch), F.col("source_event_id"), F.col("column_name"), F.col("raw_value")),
+        "payload_keys": (
+            lambda: check_payload_keys(batch.events).withColumn("table_name", target_table(F.col("event_type"))),
+            number, F.col("payload_key"), F.col("event_count").cast("string"),
+        ),
+    }
+
+    def write(name: str) -> None:
+        found, event, column, detail = checks[name]
+        found().select(
+            F.lit(name).alias("check"), "table_name", event.alias("source_event_id"), column.alias("column_name"),
+            detail.alias("detail"),
+        ).write.parquet(f"{folder}/{name}")
+
     with ThreadPoolExecutor(AT_ONCE) as pool:
-        list(pool.map(lambda found, path: found.write.parquet(path), checks, paths))
-    return batch.events.sparkSession.read.schema(pk.schema).parquet(*paths)
+        list(pool.map(write, checks))
+    schema = "check string, table_name string, source_event_id bigint, column_name string, detail string"
+    return batch.events.sparkSession.read.schema(schema).parquet(*(f"{folder}/{name}" for name in checks))
