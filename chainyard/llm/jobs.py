@@ -34,7 +34,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without runs of three or more lines that came before."""
+    """All documents without runs of three or more lines, or 50 or more words, that came before."""
     return line_dedup.without_repeated_lines(documents(spark, folder))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from chainyard.llm.tables import stored
 
 #: Lines that the shortest run has which is removed where it comes again.
 MIN_LINES = 3
+#: Words from which on a shorter run is removed too.
+MIN_WORDS = 50
 
 #: What tells documents apart: rows equal in both are one document.
 _DOC = ["doc_id", "row"]
@@ -30,58 +34,66 @@ def _ranked(suffixes: DataFrame, *prefix: str) -> DataFrame:
     """
     shared = suffixes.groupBy(*prefix).agg(F.count("*").alias("n")).where("n > 1").orderBy(*prefix)
     ranks = stored(shared.select(*prefix, F.monotonically_increasing_id().alias("rank")), "ranks")
-    return suffixes.join(ranks, [*prefix]).select(*_DOC, "line", "rank")
+    return suffixes.join(ranks, [*prefix]).select(*_DOC, "line", "rank", "own", "words")
 
 
-def shared_suffixes(docs: DataFrame, depth: int) -> DataFrame:
-    """The part of the suffix array whose first ``depth`` lines occur more than once.
+def shared_suffixes(docs: DataFrame, depth: int) -> list[DataFrame]:
+    """For 1 to ``depth`` lines, the part of the suffix array whose first so many lines occur more than once.
 
     A suffix is a document from some line on: ``doc_id``, ``row`` (a hash of
-    the document), ``line``, and ``rank``, its place in the order of suffixes
-    by their first ``depth`` lines. Suffixes of equal rank form an interval
-    with a common prefix of ``depth`` lines or more. Prefix doubling ranks by
-    one line, then by twice as many as before. A suffix whose prefix occurs
-    once shares no longer one either and drops out, so the work shrinks to
-    the text that does repeat.
+    the document), ``line``, ``rank``, its place in the order of suffixes by
+    their first lines, ``own``, the words of its first line, and ``words``,
+    those of all the lines ranked. Suffixes of equal rank form an interval
+    with a common prefix. Prefix doubling ranks by one line, then by up to
+    twice as many as an earlier ranking. A suffix whose prefix occurs once
+    shares no longer one either and drops out, so the work shrinks to the
+    text that does repeat.
     """
     lines = _keyed(docs).distinct().select(*_DOC, F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # Two hashes with different seeds stand for a line: 128 bits.
     seeds = (F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"))
-    suffixes = _ranked(stored(lines.select(*_DOC, "line", *seeds), "lines"), "h1", "h2")
-    known = 1
-    while known < depth:
-        step = min(known, depth - known)
+    own = F.regexp_count("content", F.lit(r"\S+")).alias("own")
+    counted = lines.select(*_DOC, "line", *seeds, own).withColumn("words", F.col("own"))
+    ranked = [_ranked(stored(counted, "lines"), "h1", "h2")]
+    for known in range(2, depth + 1):
+        # Two prefixes of half the length make one; if it is odd they share a line.
+        suffixes, step = ranked[(known + 1) // 2 - 1], known // 2
         # All suffixes between two of a longer shared run are shared too, so
         # the one ``step`` lines on is ``step`` rows on.
         ahead = Window.partitionBy(*_DOC).orderBy("line")
+        further = F.lead("words", step).over(ahead) - (F.lead("own", step).over(ahead) if known % 2 else 0)
         pairs = (
             suffixes.withColumn("next", F.lead("rank", step).over(ahead))
             .withColumn("at", F.lead("line", step).over(ahead))
+            .withColumn("words", F.col("words") + further)
             .where(F.col("at") == F.col("line") + step)
-            .select(*_DOC, "line", F.col("rank").alias("head"), "next")
+            .select(*_DOC, "line", F.col("rank").alias("head"), "next", "own", "words")
         )
-        suffixes, known = _ranked(stored(pairs, "suffixes"), "head", "next"), known + step
-    return suffixes
+        ranked.append(_ranked(stored(pairs, "suffixes"), "head", "next"))
+    return ranked
 
 
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """The lines of each document that lie in a later copy of a run of ``min_lines`` or more.
+    """The lines of each document that lie in a later copy of a long run.
 
+    A run is long if it has ``min_lines`` lines or ``MIN_WORDS`` words.
     Returns ``doc_id``, ``row`` and ``lines`` (their numbers from 0) for
     documents that have any. The first copy in order of ``doc_id`` and line
     stays. A maximal repeated run is covered by its parts of ``min_lines``
-    lines, so the intervals of that depth tell all lines to remove.
+    lines, so the intervals up to that depth tell all lines to remove.
     """
-    suffixes = stored(shared_suffixes(docs, min_lines), "shared")
     here = F.struct(*_DOC, "line")
-    first = suffixes.groupBy("rank").agg(F.min(here).alias("first"))
-    later = suffixes.join(first, "rank").where(~here.eqNullSafe(F.col("first")))
-    covered = later.select(*_DOC, F.explode(F.sequence("line", F.col("line") + min_lines - 1)).alias("line"))
-    return covered.groupBy(*_DOC).agg(F.collect_set("line").alias("lines"))
+    covered = []
+    for length, suffixes in enumerate(shared_suffixes(docs, min_lines), 1):
+        long = stored(suffixes if length == min_lines else suffixes.where(F.col("words") >= MIN_WORDS), "shared")
+        first = long.groupBy("rank").agg(F.min(here).alias("first"))
+        later = long.join(first, "rank").where(~here.eqNullSafe(F.col("first")))
+        covered.append(later.select(*_DOC, F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line")))
+    return functools.reduce(DataFrame.union, covered).groupBy(*_DOC).agg(F.collect_set("line").alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` without the line runs that an earlier place already has.
+    """``docs`` without the runs of ``min_lines`` lines or ``MIN_WORDS`` words that an earlier place already has.
 
     Replaces ``text`` and adds ``n_lines`` (before) and ``n_removed``, one row
     for each input row. Lines end at line feeds and are compared exactly.

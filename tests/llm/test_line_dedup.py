@@ -35,6 +35,17 @@ def test_matches_every_run_compared(spark, length):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got} == plain(rows, length)
 
 
+def test_short_runs_of_many_words_go_too(spark):
+    line = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    one, half, rest, brief = line("a", 50), line("b", 30), line("c", 20), line("d", 49)
+    texts = [one, f"x\n{one}\ny", one, f"{half}\n{rest}", f"{half}\n{rest}\nz", half, brief, brief, f"{brief}\n", f"{brief}\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == dict(enumerate(texts)) | {1: "x\ny", 2: "", 4: "z"}
+    five = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs, 5).collect()}
+    assert five == got
+
+
 def test_repeated_rows_nulls_and_empty_table(spark):
     schema = "doc_id long, text string"
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], schema)).count() == 0
