@@ -34,6 +34,8 @@ SPACERS = " .-_*~/"
 _S = len(LETTERS)
 _ORDER = {c: i for i, c in enumerate(LETTERS)}
 _NEVER, _MEANT, _SWAPPED, _SPACED, _REPEATED, _STRAY = -1e9, math.log(0.9), math.log(0.5), math.log(0.9), math.log(0.1), math.log(1e-4)
+#: A character written twice mostly means two letters; from three on it is drawn out.
+_TWICE = math.log(1e-3)
 _SEEN = {c: i for i, c in enumerate(dict.fromkeys(LETTERS + "".join(SIGNS) + SPACERS))}
 
 # All bytes that aren't letters end a word.
@@ -89,6 +91,7 @@ def restored(words: list[str], chain: np.ndarray) -> list[str]:
     The best path is found for many words of similar length at once.
     """
     writes, adds = _channel()
+    adds = np.stack([np.where(adds == _REPEATED, _TWICE, adds), adds])
     out = [""] * len(words)
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     at = 0
@@ -99,6 +102,8 @@ def restored(words: list[str], chain: np.ndarray) -> list[str]:
         seen = np.full((len(batch), sizes.max(initial=0)), len(_SEEN))
         for row, i in enumerate(batch):
             seen[row, : sizes[row]] = [_SEEN.get(c, len(_SEEN)) for c in words[i]]
+        same = np.pad(seen[:, 1:] == seen[:, :-1], ((0, 0), (2, 2)))
+        drawn = (same[:, :-2] & same[:, 1:-1] | same[:, 1:-1] & same[:, 2:])[:, : seen.shape[1]].astype(int)
         best = np.full((len(batch), _S + 1), _NEVER)
         best[:, _S] = 0
         came = np.zeros((seen.shape[1], len(batch), _S + 1), np.int8)
@@ -107,7 +112,7 @@ def restored(words: list[str], chain: np.ndarray) -> list[str]:
             source = steps_in.argmax(axis=1)
             new = np.full_like(best, _NEVER)
             new[:, :_S] = np.take_along_axis(steps_in, source[:, None], axis=1)[:, 0] + writes[seen[:, t]]
-            stay = best + adds[seen[:, t]]
+            stay = best + adds[drawn[:, t], seen[:, t]]
             came[t] = -1
             came[t, :, :_S] = source
             came[t][stay >= new] = -1
@@ -127,12 +132,23 @@ def restored(words: list[str], chain: np.ndarray) -> list[str]:
 
 
 def disguised(texts: list[str]) -> tuple[np.ndarray, list[str]]:
-    """Words that may hide others, and the text of each: signs before letters, letters thrice, spaced letters."""
+    """Words that may hide others, and the text of each: signs beside letters, letters thrice, spaced letters.
+
+    An exclamation mark after a letter is plain punctuation, unless a letter
+    or another sign follows.
+    """
     scan = Scan(texts)
     b = np.append(scan.bytes, [32, 32, 32])
     letter = _LETTER[b]
     n = len(scan.bytes)
-    signed = _SIGN[b[:n]] & letter[1 : n + 1]
+    # The euro sign has three bytes, which are no letters.
+    euro = np.flatnonzero((b[:n] == 0xE2) & (b[1 : n + 1] == 0x82) & (b[2 : n + 2] == 0xAC))
+    letter[euro[:, None] + np.arange(3)] = False
+    sign = _SIGN[b]
+    after = np.append(False, letter[: n - 1])
+    closing = (b[:n] == ord("!")) & ~(sign[1 : n + 1] & (b[1 : n + 1] != ord("!")))
+    signed = sign[:n] & (letter[1 : n + 1] | after & ~closing)
+    signed[euro] = after[euro] | letter[euro + 3]
     thrice = letter[:n] & (b[:n] == b[1 : n + 1]) & (b[:n] == b[2 : n + 2]) & (b[:n] < 128)
     spaced = letter[:n] & _SPACER[b[1 : n + 1]] & letter[2 : n + 2] & _SPACER[b[3 : n + 3]]
     hits = np.unique(np.searchsorted(scan.start, np.flatnonzero(signed | thrice | spaced), "right") - 1)

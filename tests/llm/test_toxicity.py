@@ -23,6 +23,14 @@ def test_disguised_words_are_restored(chain):
     assert list(zip(owner.tolist(), words)) == [(1, "1d10t"), (4, "looong"), (3, "a s c u m b")]
 
 
+def test_words_disguised_at_their_end_are_restored(chain):
+    # Disguised on purpose for this test.
+    texts = ["so worthle$$, really", "an idi07", "you idio+!", "a cr€tin", "fine! really!! \"yes!\"", "well, 3 of them: 20%, 5€ or €5", ""]
+    owner, words = tox.disguised(texts)
+    assert list(zip(owner.tolist(), words)) == [(0, "worthle$$,"), (1, "idi07"), (2, "idio+!"), (3, "cr€tin")]
+    assert [t.split()[-1] for t in tox.with_restored(texts[:2], chain)] == ["worthless", "idiot"]
+
+
 def made_up_documents():
     random.seed(3)
     words = [a + b + c for a in "bdfgk" for b in ("al", "en", "or") for c in ("tin", "mo", "ser", "la")]
