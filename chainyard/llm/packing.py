@@ -39,23 +39,25 @@ def byte_tokenizer(file_text: str) -> tiktoken.Encoding:
     """An encoder with the ids of a byte-level BPE file of the tokenizers library.
 
     It merges by rank, which gives the file's own ids if each merge's result
-    has the next id; a file of another kind is refused. Strings of special
-    tokens in a text are ordinary text.
+    has the next id; a file of another kind is refused. The file's added
+    tokens have their own ids wherever they stand in a text.
     """
     spec = json.loads(file_text)
     model, split = spec["model"], spec["pre_tokenizer"]
     vocabulary, letters = model["vocab"], _byte_of_letter()
     merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
     plain = model["type"] == "BPE" and split["type"] == "ByteLevel" and not split["add_prefix_space"]
+    added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+    plain = plain and not any(t[k] for t in spec.get("added_tokens") or [] for k in ("single_word", "lstrip", "rstrip"))
     if not plain or spec["normalizer"] or not split.get("use_regex", True) or merged != sorted(merged):
-        raise ValueError("the tokenizer file isn't byte-level BPE with merges in order of their ids")
-    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if set(token) <= letters.keys()}
-    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+        raise ValueError("the tokenizer file isn't byte-level BPE with merges in order of their ids and plain added tokens")
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in added and set(token) <= letters.keys()}
+    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
     """A document's ids, with the one that ends it."""
-    return np.append(encoder.encode_to_numpy(text, disallowed_special=()), END_ID).astype("<u4")
+    return np.append(encoder.encode_to_numpy(text, allowed_special="all"), END_ID).astype("<u4")
 
 
 def pieces_of(ids: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:

@@ -50,11 +50,10 @@ def test_plan_uses_each_document_once_and_few_sequences(case):
 def test_round_trip_and_ids(spark, file):
     rng = np.random.default_rng(4)
     texts = [" ".join(f"Wörd{k}" for k in rng.integers(900, size=n)) for n in rng.integers(1, 900, 60)]
-    texts += [None, "", "a\n\n  b <|endoftext|> 12.5's", "x " * 9000, "same", "same"]
+    texts += [None, "", "a\n\n  b <|endoftext|> 12.5's", "x  <|endoftext|><|endoftext|>\n\ny<|endoftext|", "<|endoftext|>", "x " * 9000, "same", "same"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     places = packing.packed_documents(docs, file).cache()
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     wanted = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
     sequences = {r.sequence_id: list(r.ids) for r in packing.packed_sequences(docs, places, file).collect()}
     found, filled = {}, {}
