@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from chainyard.llm import (
+    exact_dedup,
     language_model,
     line_dedup,
     packing,
@@ -15,8 +16,10 @@ from chainyard.llm import (
     sentencepiece_codec,
     simhash,
     sketches,
+    source_divergence,
     toxicity,
     vector_search,
+    whitening,
 )
 from chainyard.llm.tables import table
 
@@ -83,3 +86,18 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.packed_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, over all documents."""
+    return source_divergence.source_divergence(table(spark, folder, "documents", "lang", "source", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their four leading components, scaled to unit variance."""
+    return whitening.whitened(table(spark, folder, "embeddings", "vec_id", "embedding"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the one that stays of those with equal text."""
+    return exact_dedup.equal_documents(documents(spark, folder))
