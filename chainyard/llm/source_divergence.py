@@ -78,6 +78,7 @@ def _numbered(terms: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang", "bucket").orderBy(F.desc("total"), "term")) - 1
     return (
         terms.withColumn("bucket", bucket)
+        .repartition("lang", "bucket")
         .withColumn("place", place)
         .withColumns({"block": F.shiftright("place", 6), "bit": F.expr("shiftleft(1L, place % 64)")})
         .drop("place")
