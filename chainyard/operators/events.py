@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainyard.functions.canonical_json import canonical_json
 from chainyard.functions.guards import fail_when, fence
 from chainyard.functions.text import (
     DAILY_FILE_PATTERN,
@@ -226,6 +227,32 @@ def new_log_records(kept: DataFrame, last_id: int) -> DataFrame:
     )
 
 
+def missed_records(feed: DataFrame, log: DataFrame) -> DataFrame:
+    """Readable records of all well-named daily files that the log doesn't hold.
+
+    A record is in the log if a row there has its instant, event type and
+    payload value (see :func:`canonical_json`). Log rows outside the records'
+    time span are skipped by the scan, and only rows that share an instant
+    and type with a record have their payload parsed. Repeated lines stay.
+    """
+    # A plain comparison of the names reaches the scan; the date is checked after it.
+    daily = feed.where(F.col("file_name").endswith(".jsonl") & daily_file_date(F.col("file_name")).isNotNull())
+    records = classify_lines(daily).where("parse_status IS NULL AND ts IS NOT NULL")
+    records = records.select("file_name", "line_no", "ts", "event_type", "payload").withColumn("_value", canonical_json(F.col("payload")))
+    ends = records.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    if ends[0] is None:
+        return records.drop("_value")
+    nearby = log.where(F.col("timestamp").between(*[F.timestamp_micros(F.lit(t)) for t in ends]))
+    times = records.select(F.col("ts").alias("timestamp"), "event_type").distinct()
+    held = (
+        nearby.join(times, ["timestamp", "event_type"], "left_semi")
+        .select("timestamp", F.col("event_type").alias("_type"), canonical_json(F.col("payload")).alias("_held"))
+        .distinct()
+    )
+    same = (F.col("ts") == F.col("timestamp")) & (F.col("event_type") == F.col("_type")) & F.col("_value").eqNullSafe(F.col("_held"))
+    return records.join(held, same, "left_anti").drop("_value")
+
+
 def feed_quality_report(outcomes: DataFrame) -> DataFrame:
     """Per feed file: lines read, blank, malformed, bad times, late and kept.
 

@@ -200,8 +200,8 @@ def check_types(batch: LenientBatch) -> DataFrame:
     return _findings(batch, TYPES)
 
 
-def check_payload_keys(events: DataFrame) -> DataFrame:
-    """Payload keys of staged event types matching no staging column or known discard."""
+def unknown_payload_keys(events: DataFrame) -> DataFrame:
+    """Each payload key that matches no staging column or known discard, with the event that has it."""
     allowed = F.create_map(
         *[
             x
@@ -210,12 +210,89 @@ def check_payload_keys(events: DataFrame) -> DataFrame:
         ]
     )
     keys = events.where(F.col("event_type").isin(*S.STAGED_EVENT_TYPES)).select(
-        "event_type", F.explode(F.json_object_keys("payload")).alias("payload_key")
+        "event_id", "event_type", F.explode(F.json_object_keys("payload")).alias("payload_key")
     )
-    return (
-        keys.where(~F.array_contains(F.element_at(allowed, F.col("event_type")), F.col("payload_key")))
-        .groupBy("event_type", "payload_key")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("event_count"))
+    return keys.where(~F.array_contains(F.element_at(allowed, F.col("event_type")), F.col("payload_key")))
+
+
+def check_payload_keys(events: DataFrame) -> DataFrame:
+    """Payload keys of staged event types matching no staging column or known discard."""
+    return unknown_payload_keys(events).groupBy("event_type", "payload_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("event_count")
+    )
+
+
+def repeated_key_events(batch: LenientBatch, stored: TableGetter) -> DataFrame:
+    """Every batch event that holds a key :func:`check_primary_key` reports.
+
+    ``first`` marks the one that may be staged all the same: the lowest event
+    id of a key that is not stored yet.
+    """
+    columns = "table_name string, column_name string, source_event_id bigint, key_value string, first boolean"
+    keyed = [t for t in batch.tables if t.key]
+    if not keyed:
+        return _empty(batch, columns)
+    reported = check_primary_key(batch, stored).select("table_name", "key_value", "already_stored")
+    holders = union_all([
+        batch.get(t.name).select(
+            F.lit(t.name).alias("table_name"), F.lit(t.key).alias("column_name"), "source_event_id",
+            F.lower(F.col(t.key)).alias("key_value"),
+        )
+        for t in keyed
+    ]).join(reported, ["table_name", "key_value"])
+    # Grouped and joined again: a window would hold all copies of a key in one task.
+    lowest = holders.groupBy("table_name", "key_value").agg(F.min("source_event_id").alias("lowest"))
+    first = ~F.col("already_stored") & (F.col("source_event_id") == F.col("lowest"))
+    return holders.join(lowest, ["table_name", "key_value"]).select(
+        "table_name", "column_name", "source_event_id", "key_value", first.alias("first")
+    )
+
+
+def event_findings(batch: LenientBatch, dims: TableGetter, folder: str) -> DataFrame:
+    """The findings of all five checks for each single event, written under ``folder``.
+
+    Columns: check, table_name, source_event_id, column_name, detail (the
+    value at fault, if any) and ``spared`` (the first of the events that
+    repeat a new key, which can be staged). Checks run side by side.
+    """
+    none = F.lit(None).cast("string")
+    checks = {
+        "primary_key": lambda: repeated_key_events(batch, batch.stored)
+        .withColumnsRenamed({"key_value": "detail", "first": "spared"}),
+        "foreign_key": lambda: check_foreign_key(batch, batch.stored, dims).withColumnRenamed("value", "detail"),
+        "required": lambda: check_required(batch).withColumn("detail", none),
+        "types": lambda: check_types(batch).withColumnRenamed("raw_value", "detail"),
+        "payload_keys": lambda: unknown_payload_keys(batch.events).select(
+            target_table(F.col("event_type")).alias("table_name"), F.col("event_id").alias("source_event_id"),
+            F.col("payload_key").alias("column_name"), none.alias("detail"),
+        ),
+    }
+    schema = "check string, table_name string, source_event_id bigint, column_name string, detail string, spared boolean"
+
+    def write(name: str) -> None:
+        found = checks[name]()
+        spared = F.col("spared") if "spared" in found.columns else F.lit(False)
+        found.select(
+            F.lit(name).alias("check"), "table_name", "source_event_id", "column_name", "detail", spared.alias("spared")
+        ).write.parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(write, checks))
+    return batch.events.sparkSession.read.schema(schema).parquet(*(f"{folder}/{name}" for name in checks))
+
+
+def findings_by_line(findings: DataFrame, records: DataFrame, feed: DataFrame) -> DataFrame:
+    """Event findings traced back to the feed: the file, line number and raw line of each.
+
+    ``records`` give the feed position of every event. An event at fault in
+    one column is listed once for each check, and repeated lines are listed
+    each. Findings are joined with the positions first, so the raw lines meet
+    only those at fault.
+    """
+    at_fault = findings.select("check", "column_name", "table_name", F.col("source_event_id").alias("event_id")).distinct()
+    placed = at_fault.join(records.select("event_id", "file_name", "line_no"), "event_id")
+    return placed.join(feed.distinct(), ["file_name", "line_no"]).select(
+        "file_name", "line_no", F.concat(F.lit("check_"), "check").alias("check_name"), "column_name", "table_name", "event_id", "line"
     )
 
 

@@ -66,10 +66,14 @@ def _typed_columns(table: S.StagingTable) -> tuple[list[Column], list[Column], l
     return outputs, problems, findings
 
 
+def is_part_plan() -> Column:
+    """Whether a plan is for a part (its id starts 'P-'), which is not staged; NULL products are."""
+    return F.coalesce(F.col("product_id").startswith("P-"), F.lit(False))
+
+
 def drop_part_plans(df: DataFrame, table: S.StagingTable) -> DataFrame:
-    # Plans for parts (ids starting 'P-') are not staged; NULL products are kept.
     if table.name == "stg_sop_snapshots":
-        return df.filter(~F.coalesce(F.col("product_id").startswith("P-"), F.lit(False)))
+        return df.filter(~is_part_plan())
     return df
 
 

@@ -20,6 +20,7 @@ from chainyard.operators import quality as Q
 from chainyard.operators import staging as ST
 from chainyard.plans import adhoc as A
 from chainyard.plans import jobs as J
+from chainyard.plans import quarantine
 from chainyard.plans.model import LazyWarehouse
 from chainyard.session import fresh_folder, scratch_root
 from chainyard.sources.tables import InputFolder
@@ -172,27 +173,29 @@ class FeedContext:
         self.feed = self.inputs.feed_lines()
         self.mark = E.read_mark(self.log)
         self.outcomes = E.line_outcomes(self.feed, self.mark)
-        self._batch: DataFrame | None = None
+        # Only lines of the files that the daily load reads; the others are skipped before the parse.
+        self.selected = E.line_outcomes(self.feed.where(E.is_selected(self.mark)), self.mark)
+        self._records: DataFrame | None = None
         self._lenient: Q.LenientBatch | None = None
 
     def new_records(self) -> DataFrame:
         """Rows the daily load would append, with their new ids and positions."""
-        return E.new_log_records(E.kept_records(self.outcomes), self.mark.max_event_id)
+        return E.new_log_records(E.kept_records(self.selected), self.mark.max_event_id)
 
-    def batch_events(self) -> DataFrame:
-        """The new batch as log rows, written once to the checkpoint folder.
+    def records(self) -> DataFrame:
+        """The new records, written once to the checkpoint folder.
 
         The checks read the batch many times (once per staging table); the
         checkpoint computes it once and keeps their plans small.
         """
-        if self._batch is None:
+        if self._records is None:
             scratch_root(self.inputs.spark)
-            self._batch = (
-                self.new_records()
-                .select("event_id", "timestamp", "event_type", "payload")
-                .checkpoint(eager=True)
-            )
-        return self._batch
+            self._records = self.new_records().checkpoint(eager=True)
+        return self._records
+
+    def batch_events(self) -> DataFrame:
+        """The new batch as log rows."""
+        return self.records().select("event_id", "timestamp", "event_type", "payload")
 
     def stored(self):
         """Key columns of the stored staging tables (all the checks read of them)."""
@@ -236,7 +239,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.rejected_feed_lines(FeedContext(spark, data_dir).outcomes)
+    return E.rejected_feed_lines(FeedContext(spark, data_dir).selected)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +264,13 @@ def check_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_payload_keys(FeedContext(spark, data_dir).batch_events())
 
 
+def feed_rejections_by_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finding of the five checks with the feed line that caused it."""
+    ctx = FeedContext(spark, data_dir)
+    findings = Q.event_findings(ctx.batch(), ctx.dims(), fresh_folder(spark, "findings"))
+    return Q.findings_by_line(findings, ctx.records(), ctx.feed.where(E.is_selected(ctx.mark)))
+
+
 # Jobs, each run against a fresh warehouse under the session's scratch folder.
 def _warehouse(spark: SparkSession, data_dir: str, seed: bool) -> tuple[Warehouse, InputFolder]:
     inputs = InputFolder(spark, data_dir)
@@ -304,6 +314,13 @@ def ingest_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.ingest_new_events(wh, inputs.feed_lines()).appended
 
 
+def recover_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily load, then append what it lost because it came late."""
+    wh, inputs = _warehouse(spark, data_dir, seed=True)
+    J.ingest_new_events(wh, inputs.feed_lines())
+    return J.recover_missed_events(wh, inputs.feed_lines())
+
+
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, _ = loaded_warehouse(spark, data_dir)
     return J.stage_events(wh)
@@ -337,6 +354,14 @@ def stage_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.staging_report(wh.spark, J.try_staging(wh))
 
 
+def stage_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the stored log, append the feed's new records, and stage the sound ones of those."""
+    wh, inputs = loaded_warehouse(spark, data_dir)
+    J.stage_events(wh)
+    J.ingest_new_events(wh, inputs.feed_lines())
+    return quarantine.stage_with_quarantine(wh)
+
+
 def initial_build(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, inputs = _warehouse(spark, data_dir, seed=False)
     return J.initial_build(wh, inputs.table, inputs.feed_lines())

@@ -130,6 +130,23 @@ def ingest_new_events(wh: Warehouse, feed: DataFrame, since: E.Mark | None = Non
     return IngestResult(wh.read_batch("event_log", batch), rows, seen.get.get("late", 0))
 
 
+def recover_missed_events(wh: Warehouse, feed: DataFrame) -> DataFrame:
+    """Append the records of all daily files that the log lacks, however late they came.
+
+    The daily load drops records at or before the log's latest time for good;
+    this job compares whole records instead of times. Returns the appended
+    rows, numbered above the log's largest id in file and line order. Run
+    again it finds nothing to append; a missed record without event type
+    fails it before anything is visible.
+    """
+    folder = fresh_folder(wh.spark, "missed-records")
+    missed = E.missed_records(feed, wh.event_log())
+    missed.write.parquet(folder)
+    records = E.new_log_records(wh.spark.read.schema(missed.schema).parquet(folder), wh.mark().max_event_id)
+    _, batch = wh.append_log(records.select("event_id", "timestamp", "event_type", "payload"))
+    return wh.read_batch("event_log", batch)
+
+
 # Staging.
 def pending_events(wh: Warehouse) -> DataFrame:
     """Log events of the staged types whose id is in no staging table.
@@ -159,28 +176,40 @@ def pending_events(wh: Warehouse) -> DataFrame:
 _MAY_WAIT = ("stg_payments", "stg_sop_snapshots")
 
 
+class PendingBatch:
+    """All pending events, unpacked once and numbered as a staging run.
+
+    The pending set is written to a scratch folder partitioned by event type,
+    so it cannot change while the tables it is compared with grow.
+    """
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.scratch = fresh_folder(wh.spark, "pending")
+        # Taken before the pending set is listed: a batch appended in between is
+        # then simply a candidate again next run.
+        self.covered, self.run = wh.mark().max_event_id, wh.staged_mark()[1] + 1
+        pending = pending_events(wh)
+        pending.write.partitionBy("event_type").parquet(f"{self.scratch}/events")
+        # The schema is given since an empty pending set leaves no file to take it from.
+        self.events = wh.spark.read.schema(pending.schema).parquet(f"{self.scratch}/events").select(*pending.columns)
+        present = {n.removeprefix("event_type=") for n in wh.fs.names(f"{self.scratch}/events")}
+        names = [t.name for t in S.STAGING if t.event_type in present]
+        self.batch = Q.LenientBatch(self.events, f"{self.scratch}/unpacked", wh.read_append, names)
+
+    def record(self, waiting: DataFrame) -> None:
+        """Record the run as complete, but for ``waiting`` events."""
+        self.wh.record_staged(self.covered, self.run, waiting.filter(F.col("event_id") <= F.lit(self.covered)))
+
+
 def try_staging(wh: Warehouse, dims: TableGetter | None = None) -> StagingRun:
     """Stage all pending events, or none if any breaks a rule.
 
-    The pending set is written once to a scratch folder partitioned by event
-    type, so it cannot change while the tables it is compared with grow. It
-    is unpacked once into files, which all five checks read. Without findings
-    the rows are written beside their tables and then published, parents
-    first.
+    All five checks read the batch's files. Without findings the rows are
+    written beside their tables and then published, parents first.
     """
-    spark = wh.spark
-    scratch = fresh_folder(spark, "pending")
-    # Taken before the pending set is listed: a batch appended in between is
-    # then simply a candidate again next run.
-    covered, run = wh.mark().max_event_id, wh.staged_mark()[1] + 1
-    pending = pending_events(wh)
-    pending.write.partitionBy("event_type").parquet(f"{scratch}/events")
-    # The schema is given since an empty pending set leaves no file to take it from.
-    events = spark.read.schema(pending.schema).parquet(f"{scratch}/events").select(*pending.columns)
-    present = {n.removeprefix("event_type=") for n in wh.fs.names(f"{scratch}/events")}
-    names = [t.name for t in S.STAGING if t.event_type in present]
-
-    batch = Q.LenientBatch(events, f"{scratch}/unpacked", wh.read_append, names)
+    pending = PendingBatch(wh)
+    batch, scratch, names = pending.batch, pending.scratch, pending.batch.names
     found = Q.violations(batch, dims or wh.table, f"{scratch}/violations")
     counts = {(r["check"], r["table_name"]): r["count"] for r in found.groupBy("check", "table_name").count().collect()}
     if counts:
@@ -191,12 +220,13 @@ def try_staging(wh: Warehouse, dims: TableGetter | None = None) -> StagingRun:
     for name in S.STAGING_WRITE_ORDER:
         folder, rows = written.get(name, ("", 0))
         if rows:
-            wh.publish(name, folder, run)
+            wh.publish(name, folder, pending.run)
+    events, run = pending.events, pending.run
     waiting = events.filter(F.col("event_type").isin(*[S.STAGING_BY_NAME[n].event_type for n in _MAY_WAIT]))
     staged = wh.staged_after(run - 1, _MAY_WAIT)
     if staged is not None:
         waiting = waiting.join(staged.withColumnRenamed("source_event_id", "event_id"), "event_id", "left_anti")
-    wh.record_staged(covered, run, waiting.filter(F.col("event_id") <= F.lit(covered)))
+    pending.record(waiting)
     return StagingRun({name: rows for name, (_, rows) in written.items()}, found, {})
 
 

@@ -424,6 +424,20 @@ EVENT_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Events that staging set aside, each with what the checks found.
+QUARANTINE = "quarantined_events"
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_event_id", T.LongType(), False),
+        *EVENT_LOG_SCHEMA.fields[1:],
+        T.StructField("table_name", T.StringType()),
+        T.StructField(
+            "reasons",
+            T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in ("check", "column_name", "detail")])),
+        ),
+    ]
+)
+
 # Dimension layouts: (column, Spark type, max characters or None).
 DIMENSIONS = {
     "dim_suppliers": (

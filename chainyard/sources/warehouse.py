@@ -85,12 +85,14 @@ def _schema_of(name: str) -> T.StructType:
         return S.EVENT_LOG_SCHEMA
     if name in S.STAGING_BY_NAME:
         return S.STAGING_BY_NAME[name].schema()
+    if name == S.QUARANTINE:
+        return S.QUARANTINE_SCHEMA
     if name in S.DIMENSIONS:
         return S.dimension_schema(name)
     raise KeyError(name)
 
 
-APPEND_TABLES = ("event_log",) + tuple(t.name for t in S.STAGING)
+APPEND_TABLES = ("event_log",) + tuple(t.name for t in S.STAGING) + (S.QUARANTINE,)
 REPLACE_TABLES = tuple(S.DIMENSIONS) + S.MART_NAMES
 DIMENSIONS, MARTS = "dimensions", "marts"
 
@@ -187,7 +189,7 @@ class Warehouse:
         rows = self.spark.read.schema(S.EVENT_LOG_SCHEMA).parquet(f"{self._staged_path()}/{name}")
         return mark, run, rows.select(*S.EVENT_LOG_SCHEMA.fieldNames())
 
-    def staged_after(self, run: int, tables: Iterable[str] = tuple(S.STAGING_BY_NAME)) -> DataFrame | None:
+    def staged_after(self, run: int, tables: Iterable[str] = (*S.STAGING_BY_NAME, S.QUARANTINE)) -> DataFrame | None:
         """Log ids in the staging batches that runs after ``run`` wrote; None without such batches."""
         schema = T.StructType([T.StructField("source_event_id", T.LongType())])
         paths = [
