@@ -35,7 +35,7 @@ def member(variant: Column, key: str) -> Column:
     return F.try_variant_get(variant, f"$['{key}']", "variant")
 
 
-def _is_number(schema: Column) -> Column:
+def is_number(schema: Column) -> Column:
     return schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | schema.startswith(
         "DECIMAL"
     )
@@ -90,7 +90,7 @@ def typed_member(col: S.Column) -> Member:
             fit = F.lit(True) if col.length is None else F.char_length(text) <= col.length
             value = text
     elif kind in (S.INT, S.DECIMAL):
-        number = F.when(_is_number(schema), F.try_variant_get(x, "$", _WIDE_DECIMAL))
+        number = F.when(is_number(schema), F.try_variant_get(x, "$", _WIDE_DECIMAL))
         if kind == S.INT:
             rounded = F.round(number, 0)
             fit = rounded.between(_INT_MIN, _INT_MAX)

@@ -48,6 +48,9 @@ REFERENCE_FILES = {
     "mart_logistics": "load_logistics.sql",
     "mart_procurement": "purchase_order_procurement.sql",
     "mart_production": "production_job_status.sql",
+    "part_stock_position": "part_stock.sql",
+    "order_to_cash_timeline": "order_timeline.sql",
+    "daily_order_backlog": "order_backlog_by_day.sql",
 }
 
 

@@ -18,6 +18,7 @@ from chainyard import schemas as S
 from chainyard.operators import events as E
 from chainyard.operators import quality as Q
 from chainyard.operators import staging as ST
+from chainyard.operators import supply
 from chainyard.plans import adhoc as A
 from chainyard.plans import jobs as J
 from chainyard.plans import quarantine
@@ -163,6 +164,40 @@ def mart_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return lazy_warehouse(spark, data_dir).mart("mart_forecast_vs_actual")
 
 
+# Stock of parts and the path of orders, over the same tables.
+def part_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stock_and_open_orders(lazy_warehouse(spark, data_dir))[0]
+
+
+def _stock_and_open_orders(lazy: LazyWarehouse) -> tuple[DataFrame, DataFrame]:
+    open_orders = supply.open_purchase_orders(lazy.get("stg_purchase_orders"), lazy.get("stg_po_receipts"))
+    position = supply.part_stock_position(
+        lazy.get("dim_parts"), lazy.master("inventory_master"), lazy.get("stg_po_receipts"), lazy.get("stg_reorders"), open_orders
+    )
+    return position, open_orders
+
+
+def part_shortage_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each part runs out, looking ahead from the log's latest day."""
+    lazy = lazy_warehouse(spark, data_dir)
+    today = E.read_mark(lazy.log).date()
+    return supply.part_shortage_dates(*_stock_and_open_orders(lazy), lazy.get("stg_material_requirements"), today)
+
+
+def order_to_cash_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    get = lazy_warehouse(spark, data_dir).get
+    return supply.order_to_cash_timeline(
+        get("stg_orders"), get("stg_backorders"), get("stg_shipments"), get("stg_backorder_fulfillments"), get("stg_loads"),
+        get("stg_delivery_events"), get("stg_invoices"), get("stg_payments"),
+    )
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog of every product up to the log's latest day."""
+    lazy = lazy_warehouse(spark, data_dir)
+    return supply.daily_order_backlog(lazy.get("stg_orders"), lazy.get("stg_shipments"), E.read_mark(lazy.log).date())
+
+
 # Feed and log queries.
 class FeedContext:
     """The feed of an input folder judged against the folder's stored log."""
