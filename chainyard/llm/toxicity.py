@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainyard.llm.tables import stored, whole_texts
-from chainyard.llm.words import Scan, mixed, steps
+from chainyard.llm.words import Scan, mixed, shingles, steps
 
 #: Labelled documents that stems are learnt from, about, and most stems kept.
 SAMPLE, MOST_STEMS = 20_000, 50_000
@@ -19,6 +19,8 @@ SAMPLE, MOST_STEMS = 20_000, 50_000
 STEM_BYTES = (3, 8)
 #: Documents' worth of the overall rate that each stem's own rate is mixed with.
 PRIOR = 8.0
+#: Restored words that a task remembers, about.
+REMEMBERED = 200_000
 #: From this score on a document is toxic.
 THRESHOLD = 0.3
 
@@ -91,6 +93,9 @@ def restored(words: list[str], chain: np.ndarray) -> list[str]:
     The best path is found for many words of similar length at once.
     """
     writes, adds = _channel()
+    # A character writes two letters at most, so a step only looks at ways to these.
+    meant = np.argsort(-writes, axis=1, kind="stable")[:, :2]
+    into = chain.T
     adds = np.stack([np.where(adds == _REPEATED, _TWICE, adds), adds])
     out = [""] * len(words)
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
@@ -108,26 +113,27 @@ def restored(words: list[str], chain: np.ndarray) -> list[str]:
         best[:, _S] = 0
         came = np.zeros((seen.shape[1], len(batch), _S + 1), np.int8)
         for t in range(seen.shape[1]):
-            steps_in = best[:, :, None] + chain[None]
-            source = steps_in.argmax(axis=1)
-            new = np.full_like(best, _NEVER)
-            new[:, :_S] = np.take_along_axis(steps_in, source[:, None], axis=1)[:, 0] + writes[seen[:, t]]
+            letters = meant[seen[:, t]]
+            ways = best[:, None] + into[letters]
+            source = ways.argmax(axis=2)
+            new = np.full_like(best, 2 * _NEVER)
+            written = np.take_along_axis(writes[seen[:, t]], letters, axis=1)
+            np.put_along_axis(new, letters, np.take_along_axis(ways, source[:, :, None], axis=2)[:, :, 0] + written, axis=1)
             stay = best + adds[drawn[:, t], seen[:, t]]
-            came[t] = -1
-            came[t, :, :_S] = source
+            np.put_along_axis(came[t], letters, source.astype(np.int8), axis=1)
             came[t][stay >= new] = -1
             live = t < sizes
             best[live] = np.maximum(new, stay)[live]
             came[t, ~live] = -1
         state = best.argmax(axis=1)
-        letters: list[list[str]] = [[] for _ in batch]
+        read: list[list[str]] = [[] for _ in batch]
         for t in range(seen.shape[1] - 1, -1, -1):
             before = came[t, np.arange(len(batch)), state]
             for row in np.flatnonzero(before >= 0):
-                letters[row].append(LETTERS[state[row]])
+                read[row].append(LETTERS[state[row]])
             state = np.where(before >= 0, before, state)
         for row, i in enumerate(batch):
-            out[i] = "".join(reversed(letters[row]))
+            out[i] = "".join(reversed(read[row]))
     return out
 
 
@@ -163,11 +169,16 @@ def disguised(texts: list[str]) -> tuple[np.ndarray, list[str]]:
     return np.concatenate(owners), words
 
 
-def with_restored(texts: list[str], chain: np.ndarray) -> list[str]:
-    """Each text, followed by the words restored in it."""
+def with_restored(texts: list[str], chain: np.ndarray, plain: dict[str, str]) -> list[str]:
+    """Each text, followed by the words restored in it.
+
+    ``plain`` remembers restored words between calls, up to ``REMEMBERED``.
+    """
     owner, words = disguised(texts)
-    distinct = list(dict.fromkeys(words))
-    plain = dict(zip(distinct, restored(distinct, chain)))
+    if len(plain) > REMEMBERED:
+        plain.clear()
+    distinct = [w for w in dict.fromkeys(words) if w not in plain]
+    plain.update(zip(distinct, restored(distinct, chain)))
     added: dict[int, list[str]] = {}
     for i, w in zip(owner.tolist(), words):
         added.setdefault(i, []).append(plain[w])
@@ -256,8 +267,9 @@ def learnt_stems(examples: DataFrame, chain: np.ndarray) -> tuple[pd.DataFrame,
     rate = min(0.5, (toxic + 0.5) / (texts + 5))
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plain: dict[str, str] = {}
         for part in steps(batches):
-            doc, stem, size = stems_by_text(with_restored(part["text"].to_list(), shared.value))
+            doc, stem, size = stems_by_text(with_restored(part["text"].to_list(), shared.value, plain))
             rows = pd.DataFrame({"stem": stem, "size": size, "bad": part["toxic"].to_numpy()[doc], "n": 1})
             yield rows.groupby("stem", as_index=False).agg({"size": "first", "bad": "sum", "n": "sum"})
 
@@ -272,8 +284,9 @@ def learnt_stems(examples: DataFrame, chain: np.ndarray) -> tuple[pd.DataFrame,
     candidates = np.sort(likely.orderBy(F.desc("gain"), "stem").limit(MOST_STEMS).toArrow()["stem"].to_numpy())
 
     def find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plain: dict[str, str] = {}
         for part in steps(batches):
-            doc, stem, size = stems_by_text(with_restored(part["text"].to_list(), shared.value))
+            doc, stem, size = stems_by_text(with_restored(part["text"].to_list(), shared.value, plain))
             hit = np.isin(stem, candidates)
             doc = doc[hit]
             yield pd.DataFrame({"doc": part["doc_id"].to_numpy()[doc], "toxic": part["toxic"].to_numpy()[doc], "stem": stem[hit], "size": size[hit]})
@@ -286,15 +299,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn: str) -> DataFrame
     """``doc_id``, ``text`` and ``toxic`` of about ``SAMPLE`` labelled documents where ``learn`` holds.
 
     Documents are chosen by a hash of their id. Of near copies, which share
-    their words of the smallest and the largest hash, one counts.
+    their runs of five words of the smallest and the largest hash, one counts.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.expr(learn)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.count()))) < SAMPLE)
-    hashes = F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w))
-    examples = docs.join(chosen, "doc_id").withColumn("hashes", hashes)
-    return examples.dropDuplicates(["doc_id"]).select(
-        "doc_id", "text", "toxic", F.array_min("hashes").alias("least"), F.array_max("hashes").alias("most")
-    ).dropDuplicates(["least", "most", "toxic"]).select("doc_id", "text", "toxic")
+
+    def mark(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in steps(batches):
+            scan = Scan(part["text"])
+            runs, text = shingles(scan, scan.hashes(), 5)
+            ends = np.zeros((2, len(part)), np.uint64)
+            ends[0] -= np.uint64(1)
+            np.minimum.at(ends[0], text, runs)
+            np.maximum.at(ends[1], text, runs)
+            yield part.assign(least=ends[0].view(np.int64), most=ends[1].view(np.int64))
+
+    examples = docs.join(chosen, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", F.col("toxic").cast("int"))
+    marked = examples.mapInPandas(mark, "doc_id long, text string, toxic int, least long, most long")
+    return marked.dropDuplicates(["least", "most", "toxic"]).select("doc_id", "text", "toxic")
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, learn: str) -> DataFrame:
@@ -314,8 +336,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn: str) -> DataFrame:
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, shares, chain = model.value
+        plain: dict[str, str] = {}
         for part in steps(batches):
-            text, word, owner, stem, _ = stems(with_restored(part["text"].to_list(), chain))
+            text, word, owner, stem, _ = stems(with_restored(part["text"].to_list(), chain, plain))
             weight = np.zeros(max(int(owner.max(initial=0)), int(word.max(initial=0))) + 1)
             if len(known):
                 at = np.minimum(np.searchsorted(known, stem), len(known) - 1)

@@ -23,12 +23,40 @@ def test_disguised_words_are_restored(chain):
     assert list(zip(owner.tolist(), words)) == [(1, "1d10t"), (4, "looong"), (3, "a s c u m b")]
 
 
+def test_restored_words_are_the_best_of_all_readings(chain):
+    """Every way to read each character of short words, made up at random, against the lattice."""
+    letters, signs, spacers = "aeilost", "0134!$", "-."
+    rng = random.Random(3)
+    words = ["".join(rng.choice(letters + signs + spacers) for _ in range(rng.randint(1, 6))) for _ in range(300)]
+
+    def best(word):
+        found = {(): 0.0}
+        for k, c in enumerate(word):
+            drawn = word[k : k + 3] == 3 * c or word[max(0, k - 1) : k + 2] == 3 * c or (k > 1 and word[k - 2 : k + 1] == 3 * c)
+            after = {}
+            for read, chance in found.items():
+                last = tox._ORDER[read[-1]] if read else -1
+                means = [(c, tox._MEANT)] if c in tox._ORDER else [(x, tox._SWAPPED) for x in tox.SIGNS.get(c, "")]
+                for letter, log in means:
+                    after[(*read, letter)] = max(after.get((*read, letter), -1e18), chance + chain[last, tox._ORDER[letter]] + log)
+                none = tox._SPACED if c in spacers else -1e9 if c in tox._ORDER else tox._STRAY
+                if read and read[-1] in [x for x, _ in means]:
+                    none = tox._REPEATED if drawn else tox._TWICE
+                after[read] = max(after.get(read, -1e18), chance + none)
+            found = after
+        return found
+
+    for word, got in zip(words, tox.restored(words, chain)):
+        ways = best(word)
+        assert ways[tuple(got)] >= max(ways.values()) - 1e-9, (word, got)
+
+
 def test_words_disguised_at_their_end_are_restored(chain):
     # Disguised on purpose for this test.
     texts = ["so worthle$$, really", "an idi07", "you idio+!", "a cr€tin", "fine! really!! \"yes!\"", "well, 3 of them: 20%, 5€ or €5", ""]
     owner, words = tox.disguised(texts)
     assert list(zip(owner.tolist(), words)) == [(0, "worthle$$,"), (1, "idi07"), (2, "idio+!"), (3, "cr€tin")]
-    assert [t.split()[-1] for t in tox.with_restored(texts[:2], chain)] == ["worthless", "idiot"]
+    assert [t.split()[-1] for t in tox.with_restored(texts[:2], chain, {})] == ["worthless", "idiot"]
 
 
 def made_up_documents():
