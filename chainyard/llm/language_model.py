@@ -20,6 +20,8 @@ RATIO, PRIOR = 1.3, 50.0
 BITS_PER_ENTRY = 12
 #: 64-bit words of the filter that tasks hold at once (64 MB), and tokens for each of its parts, about.
 SHARD_WORDS, PART_TOKENS = 1 << 23, 1 << 18
+#: Bytes of text that a task scores at once: its arrays take many times as much, beside the filter.
+SCORED_BYTES = 1 << 20
 #: Most frequent words whose counts every task holds; other words meet theirs in a join.
 COMMON_WORDS = 1 << 17
 #: Added to every count by the plain unigram model.
@@ -101,8 +103,10 @@ def filter_parts(grams: DataFrame, depth: int) -> DataFrame:
         np.bitwise_or.at(bits, at, wanted)
         return pd.DataFrame({"part": [key[0]], "words": len(bits), "bits": [bits.tobytes()]})
 
-    part = F.shiftrightunsigned("gram", 64 - depth).alias("part")
-    return grams.groupBy(part).applyInPandas(build, "part long, words long, bits binary")
+    # Dealt by part first: the sums and then the parts are made where the rows lie.
+    dealt = grams.withColumn("part", F.shiftrightunsigned("gram", 64 - depth)).repartition("part")
+    sums = dealt.groupBy("part", "gram").agg(F.sum("n").alias("n"))
+    return sums.groupBy("part").applyInPandas(build, "part long, words long, bits binary")
 
 
 def shards(parts: DataFrame, depth: int) -> Iterator[Shard]:
@@ -268,7 +272,7 @@ def scored_documents(docs: DataFrame, held_out: str) -> DataFrame:
     def look_up(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, counts = shared.value
         known = Lookup(hashes)
-        for part in steps(batches):
+        for part in steps(batches, size=SCORED_BYTES):
             scan = Scan(part["text"])
             h = scan.hashes()
             pairs = pair_scores(scan, h, model.value, known, counts, frequencies)
@@ -308,7 +312,7 @@ def scored_documents(docs: DataFrame, held_out: str) -> DataFrame:
 
         def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes, counts = shared.value
-            for part in steps(batches):
+            for part in steps(batches, size=SCORED_BYTES):
                 scan = Scan(part["text"])
                 pairs = pair_scores(scan, scan.hashes(), held.value, Lookup(hashes), counts, frequencies)
                 yield pd.DataFrame({"row": part["row"], "more_score": pairs})

@@ -17,11 +17,11 @@ _SPACE[[32, *range(9, 14)]] = True
 _FNV_START, _FNV_PRIME = np.uint64(0xCBF29CE484222325), np.uint64(0x100000001B3)
 
 
-def steps(batches: Iterable[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
-    """The rows of ``batches`` in slices of about ``STEP_BYTES`` of text, order kept."""
+def steps(batches: Iterable[pd.DataFrame], column: str = "text", size: int = STEP_BYTES) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in slices of about ``size`` bytes of text, order kept."""
     for frame in batches:
         if len(frame):
-            slices = frame[column].str.len().cumsum() // STEP_BYTES
+            slices = frame[column].str.len().cumsum() // size
             for _, part in frame.groupby(slices.to_numpy(), sort=True):
                 yield part.reset_index(drop=True)
 
