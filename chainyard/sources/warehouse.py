@@ -70,10 +70,6 @@ class FileSystem:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
-    def date(self, path: str, millis: int) -> None:
-        """Set the time at which a file counts as changed."""
-        self._fs(path).setTimes(self._path(path), millis, -1)
-
     def names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
@@ -42,3 +43,35 @@ def test_stream_stages_what_a_stopped_batch_left(spark, tmp_path, monkeypatch):
     assert sorted(r.event_id for r in wh.event_log().collect()) == [1, 2, 3]
     assert {r.order_id for r in wh.read_append("stg_orders").collect()} == {uuid_of(1), uuid_of(2), uuid_of(4)}
     assert wh.read_append(S.STAGING[1].name).isEmpty()
+
+
+def test_restart_keeps_a_file_whose_records_are_later_than_its_name(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "2024-01-01.jsonl").write_text(_order(1, "2024-01-01T05:00:00Z") + "\n" + _order(2, "2024-01-02T06:00:00Z"))
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    wh.create_tables()
+
+    def stop(*_):
+        raise RuntimeError("stopped before staging")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(J, "try_staging", stop)
+        with pytest.raises(Exception, match="stopped before staging"):
+            stream_events(wh, str(landing), str(tmp_path / "checkpoint"))
+    stream_events(wh, str(landing), str(tmp_path / "checkpoint"))
+    assert wh.event_log().count() == wh.read_append("stg_orders").count() == 2
+
+
+def test_files_are_taken_by_name_not_by_time(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for second, day in enumerate((3, 1, 2)):
+        path = landing / f"2024-01-0{day}.jsonl"
+        path.write_text(_order(day, f"2024-01-0{day}T05:00:00Z"))
+        os.utime(path, (1_700_000_000 + second, 1_700_000_000 + second))
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    wh.create_tables()
+    report = stream_events(wh, str(landing), str(tmp_path / "checkpoint"))
+    assert report.files == ["2024-01-01.jsonl", "2024-01-02.jsonl", "2024-01-03.jsonl"] and report.appended == [1, 1, 1]
+    assert [r.event_id for r in wh.event_log().orderBy("timestamp").collect()] == [1, 2, 3]
