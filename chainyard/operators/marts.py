@@ -9,7 +9,9 @@ of the large ones (one customer may hold many orders).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainyard.functions.guards import fail_when, require_key
@@ -276,8 +278,21 @@ def _periods(date_col: str) -> list:
     )
 
 
+def of_keys(rows: DataFrame, keys: DataFrame, **values: Column) -> DataFrame:
+    """The ``rows`` whose key is in ``keys``; NULL parts match, and ``values`` gives parts that are no column."""
+    named = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns])
+    same = [F.col(f"_{c}").eqNullSafe(values.get(c, F.col(c))) for c in keys.columns]
+    return rows.join(named, functools.reduce(Column.__and__, same), "left_semi")
+
+
+def periods_of(rows: DataFrame, date: str, *columns: str) -> DataFrame:
+    """``columns`` of every row with a ``date``, once for its week and once for its month."""
+    dated = rows.where(F.col(date).isNotNull()).withColumn("_day", F.to_date(date))
+    return dated.select(*columns, F.inline(_periods("_day")))
+
+
 def mart_forecast_vs_actual(
-    forecasts: DataFrame, orders: DataFrame, products: DataFrame, check_key: bool = True
+    forecasts: DataFrame, orders: DataFrame, products: DataFrame, check_key: bool = True, only: DataFrame | None = None
 ) -> DataFrame:
     """Forecast against ordered quantity and amount per product, week and month.
 
@@ -285,20 +300,16 @@ def mart_forecast_vs_actual(
     once and exploded into its Monday-based week and its month. The two
     sides meet in a full outer join; a missing side counts 0. variance_pct is
     the variance as a percentage of forecast, rounded half away from zero to
-    two places, NULL for a zero forecast.
+    two places, NULL for a zero forecast. ``only`` names the products and
+    periods to build, if not all.
     """
-    fc = (
-        forecasts.filter(F.col("forecast_date").isNotNull())
-        .select("product_id", "forecast_qty", F.inline(_periods("forecast_date")))
-        .groupBy("product_id", "period_type", "period_start")
-        .agg(F.sum("forecast_qty").alias("_fq"))
-    )
-    act = (
-        orders.filter(F.col("order_date").isNotNull())
-        .withColumn("_day", F.to_date("order_date"))
-        .select("product_id", "qty", "line_total", F.inline(_periods("_day")))
-        .groupBy("product_id", "period_type", "period_start")
-        .agg(F.sum("qty").alias("_aq"), F.sum("line_total").alias("_aa"))
+    planned = periods_of(forecasts, "forecast_date", "product_id", "forecast_qty")
+    ordered = periods_of(orders, "order_date", "product_id", "qty", "line_total")
+    if only is not None:
+        planned, ordered = of_keys(planned, only), of_keys(ordered, only)
+    fc = planned.groupBy("product_id", "period_type", "period_start").agg(F.sum("forecast_qty").alias("_fq"))
+    act = ordered.groupBy("product_id", "period_type", "period_start").agg(
+        F.sum("qty").alias("_aq"), F.sum("line_total").alias("_aa")
     )
     both = fc.join(act, ["product_id", "period_type", "period_start"], "full")
     zero = F.lit(0).cast("decimal(14,2)")

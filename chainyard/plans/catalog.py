@@ -10,6 +10,7 @@ against a fresh warehouse under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from chainyard.operators import staging as ST
 from chainyard.operators import supply
 from chainyard.plans import adhoc as A
 from chainyard.plans import jobs as J
-from chainyard.plans import quarantine
+from chainyard.plans import mart_changes, quarantine
 from chainyard.plans.model import LazyWarehouse
 from chainyard.session import fresh_folder, scratch_root
 from chainyard.sources.tables import InputFolder
@@ -374,6 +375,33 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.refresh_marts(wh)
 
 
+def _stage_unchecked(wh: Warehouse, log: DataFrame, new: DataFrame, run: int) -> None:
+    """Append what the staging queries give for the ``new`` events of ``log``, without checks of keys and references.
+
+    Payments come last, also earlier ones that waited for a new invoice.
+    """
+
+    def append(name: str, rows: DataFrame) -> None:
+        wh.publish(name, wh.write_hidden(name, rows)[0], run)
+
+    with ThreadPoolExecutor(Q.AT_ONCE) as pool:
+        list(pool.map(lambda t: append(t.name, ST.stage_table(new, t.name)), [t for t in S.STAGING if t.name != "stg_payments"]))
+    paid = ST.stg_payments(log, wh.table("stg_invoices"))
+    append("stg_payments", paid.join(wh.table("stg_payments").select("source_event_id"), "source_event_id", "left_anti"))
+    wh.record_staged(wh.mark().max_event_id, run, log.limit(0))
+
+
+def refresh_changed_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts from the events before December 2024, stage the others, and update what those change."""
+    wh, _ = loaded_warehouse(spark, data_dir)
+    log = wh.event_log()
+    is_early = F.col("timestamp") < F.lit("2024-12-01 00:00:00").cast("timestamp")
+    _stage_unchecked(wh, log.where(is_early), log.where(is_early), 1)
+    J.refresh_marts(wh)
+    _stage_unchecked(wh, log, log.where(~is_early), 2)
+    return mart_changes.refresh_changed_marts(wh)
+
+
 def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the stored log first, then run one daily cycle over the feed."""
     wh, inputs = loaded_warehouse(spark, data_dir)

@@ -282,7 +282,7 @@ def refresh_marts(wh: Warehouse, get: TableGetter | None = None) -> DataFrame:
     written files, and only if all keys hold are the nine versions committed.
     """
     get = get or wh.table
-    version = wh.next_version()
+    version, run = wh.next_version(), wh.staged_mark()[1]
     with ThreadPoolExecutor(Q.AT_ONCE) as pool:
         list(pool.map(lambda name: wh.write_version(name, build_mart(name, get, check_key=False), version), S.MART_NAMES))
     written = {name: wh.read_version(name, version) for name in S.MART_NAMES}
@@ -290,7 +290,7 @@ def refresh_marts(wh: Warehouse, get: TableGetter | None = None) -> DataFrame:
     if not bad.isEmpty():
         raise RefreshRejected(bad)
     counts = [(name, df.count()) for name, df in written.items()]
-    wh.commit_version(MARTS, version)
+    wh.commit_version(MARTS, version, run)
     return _report(wh.spark, counts, ("mart_name", "row_count"))
 
 

@@ -119,9 +119,12 @@ class Warehouse:
     def _batch_folders(self, table: str) -> list[str]:
         return sorted(n for n in self.fs.names(self.path(table)) if _BATCH.match(n))
 
-    def read_append(self, table: str) -> DataFrame:
+    def read_append(self, table: str, after_run: int = 0) -> DataFrame:
+        """An append table, or only the rows of staging runs after ``after_run``."""
         schema = _schema_of(table)
         folders = self._batch_folders(table)
+        if after_run:
+            folders = [n for n in folders if int(_RUN_BATCH.match(n).group(1)) > after_run]
         if folders:
             df = self.spark.read.schema(schema).parquet(*[f"{self.path(table)}/{f}" for f in folders])
         else:
@@ -276,9 +279,21 @@ class Warehouse:
         self.fs.rename(tmp, final)
         return final
 
-    def commit_version(self, group: str, version: int) -> None:
-        """Make a version current in every table of ``group`` (or the one table named) in one step."""
-        self.fs.mkdirs(f"{self.root}/_commits/{version}_{group}")
+    def commit_version(self, group: str, version: int, run: int = 0) -> None:
+        """Make a version current in every table of ``group`` (or the one table named) in one step.
+
+        ``run`` is the last staging run that the version takes in.
+        """
+        self.fs.mkdirs(f"{self.root}/_commits/{version}_{group}/run={run}")
+
+    def refreshed_run(self) -> int:
+        """The last staging run that the marts take in; 0 if unknown, or if a dimension is newer than they are."""
+        commits = self._commits()
+        marts = max((version for version, group in commits if group == MARTS), default=0)
+        if any(version > marts for version, _ in commits):
+            return 0
+        runs = self.fs.names(f"{self.root}/_commits/{marts}_{MARTS}")
+        return max((int(name.removeprefix("run=")) for name in runs), default=0)
 
     def read_version(self, table: str, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(table)}/version={version}")
