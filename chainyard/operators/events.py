@@ -253,6 +253,23 @@ def missed_records(feed: DataFrame, log: DataFrame) -> DataFrame:
     return records.join(held, same, "left_anti").drop("_value")
 
 
+def repeated_events(log: DataFrame) -> DataFrame:
+    """Events that the log holds already under a lower id: ``event_id``, ``kept_event_id``, time and type.
+
+    Events are the same if their instant, type and payload value (see
+    :func:`canonical_json`) are. Payloads are read and parsed only for events
+    that share instant and type with another one.
+    """
+    same_time = ["timestamp", "event_type"]
+    crowded = log.groupBy(*same_time).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    # A digest stands for the value in the shuffles; a NULL payload has none.
+    value = F.coalesce(F.sha2(canonical_json(F.col("payload")), 256), F.lit("")).alias("_value")
+    events = log.join(crowded, same_time, "left_semi").select("event_id", *same_time, value)
+    kept = events.groupBy(*same_time, "_value").agg(F.min("event_id").alias("kept_event_id"), F.count("*").alias("_n"))
+    found = events.join(kept.where("_n > 1"), [*same_time, "_value"]).where("event_id <> kept_event_id")
+    return found.select("event_id", "kept_event_id", *same_time)
+
+
 def feed_quality_report(outcomes: DataFrame) -> DataFrame:
     """Per feed file: lines read, blank, malformed, bad times, late and kept.
 

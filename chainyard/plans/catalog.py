@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from chainyard import schemas as S
 from chainyard.operators import events as E
+from chainyard.operators import profiles
 from chainyard.operators import quality as Q
 from chainyard.operators import staging as ST
-from chainyard.operators import supply
+from chainyard.operators import supply, tracing
 from chainyard.plans import adhoc as A
 from chainyard.plans import jobs as J
 from chainyard.plans import mart_changes, quarantine
 from chainyard.plans.model import LazyWarehouse
-from chainyard.session import fresh_folder, scratch_root
+from chainyard.session import fresh_folder, scratch_root, written
 from chainyard.sources.tables import InputFolder
 from chainyard.sources.warehouse import Warehouse
 
@@ -185,6 +186,17 @@ def part_shortage_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.part_shortage_dates(*_stock_and_open_orders(lazy), lazy.get("stg_material_requirements"), today)
 
 
+def trace_production_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    get = lazy_warehouse(spark, data_dir).get
+    return tracing.trace_production_to_orders(get("stg_shipments"), get("stg_backorder_fulfillments"), get("stg_production_completions"))
+
+
+def payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every day of the log, keep those profiles, and merge them all."""
+    daily = profiles.daily_profiles(InputFolder(spark, data_dir).event_log())
+    return profiles.merged_profile(written(daily, "daily-profiles"))
+
+
 def order_to_cash_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     get = lazy_warehouse(spark, data_dir).get
     return supply.order_to_cash_timeline(
@@ -357,6 +369,12 @@ def recover_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.recover_missed_events(wh, inputs.feed_lines())
 
 
+def remove_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse without events that the log holds more than once, and list those."""
+    wh, _ = loaded_warehouse(spark, data_dir)
+    return J.remove_repeated_events(wh, fresh_folder(spark, "cleaned"))[1]
+
+
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, _ = loaded_warehouse(spark, data_dir)
     return J.stage_events(wh)

@@ -294,6 +294,34 @@ def refresh_marts(wh: Warehouse, get: TableGetter | None = None) -> DataFrame:
     return _report(wh.spark, counts, ("mart_name", "row_count"))
 
 
+def remove_repeated_events(wh: Warehouse, root: str) -> tuple[Warehouse, DataFrame]:
+    """Build a warehouse under ``root`` from the log without its repeated events; returns it and those events.
+
+    The old warehouse stays as it is. The cleaned log and the removed events
+    are written first, dimensions are copied, staging and marts are built
+    anew. If the log breaks a staging rule, the findings are logged and the
+    marts are built from empty staging.
+    """
+    root = root.rstrip("/")
+    folder, log = f"{root}/_cleaned", wh.event_log()
+    found = E.repeated_events(log)
+    found.write.parquet(f"{folder}/removed_events")
+    removed = wh.spark.read.schema(found.schema).parquet(f"{folder}/removed_events")
+    log.join(removed.select("event_id"), "event_id", "left_anti").select(*log.columns).write.parquet(f"{folder}/event_log")
+
+    cleaned = Warehouse(wh.spark, root, seed_log=f"{folder}/event_log")
+    cleaned.create_tables()
+    version = cleaned.next_version()
+    for name in S.DIMENSIONS:
+        cleaned.write_version(name, wh.table(name), version)
+    cleaned.commit_version(DIMENSIONS, version)
+    staged = try_staging(cleaned)
+    if staged.counts:
+        _log.warning("%s", StagingRejected(staged))
+    refresh_marts(cleaned)
+    return cleaned, removed
+
+
 # Scheduled runs.
 def daily_incremental_run(wh: Warehouse, feed: DataFrame, dims: TableGetter | None = None) -> DataFrame:
     """Ingest new feed records, stage the pending events, rebuild the marts.
