@@ -1,9 +1,9 @@
 """Typed extraction of top-level payload members from a parsed JSON variant.
 
 For every staging column this yields three expressions over the event row:
-whether the member is present (not absent and not JSON null), its typed value
-(NULL when absent or unfit), and whether a present value is unfit for the
-column. Unpacking, type checks and required checks all read these.
+its typed value (NULL when absent or unfit), whether a present value (not
+absent and not JSON null) is unfit for the column, and its JSON text.
+Unpacking, type checks and required checks all read these.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ _WIDE_DECIMAL = "decimal(38,18)"
 
 @dataclass(frozen=True)
 class Member:
-    present: Column
     value: Column
     unfit: Column
     raw_json: Column
@@ -41,10 +40,6 @@ def is_number(schema: Column) -> Column:
     )
 
 
-def _as_string(x: Column, schema: Column) -> Column:
-    return F.when(schema == "STRING", F.try_variant_get(x, "$", "string"))
-
-
 def member_column(col: S.Column) -> str:
     return f"_m_{col.name}"
 
@@ -53,84 +48,92 @@ def schema_column(col: S.Column) -> str:
     return f"_t_{col.name}"
 
 
+def plain_column(col: S.Column) -> str:
+    return f"_p_{col.name}"
+
+
+def value_column(col: S.Column) -> str:
+    return f"_v_{col.name}"
+
+
+def unfit_column(col: S.Column) -> str:
+    return f"_u_{col.name}"
+
+
+def _present(col: S.Column) -> Column:
+    x = F.col(member_column(col))
+    return x.isNotNull() & ~F.is_variant_null(x)
+
+
+def _plain(col: S.Column) -> Column:
+    """The member as a plain text, number, list or flag; NULL if it is of another JSON type."""
+    x, schema = F.col(member_column(col)), F.col(schema_column(col))
+    kind = col.kind
+    text = F.when(schema == "STRING", F.try_variant_get(x, "$", "string"))
+    if kind in (S.UUID, S.TIMESTAMP, S.DATE):
+        return text
+    if kind in (S.TEXT, S.DELIVERY_KIND):
+        return F.when(_present(col), text.otherwise(F.to_json(x)))
+    if kind in (S.INT, S.DECIMAL):
+        number = F.when(is_number(schema), F.try_variant_get(x, "$", _WIDE_DECIMAL))
+        return F.round(number, 0 if kind == S.INT else 2)
+    if kind == S.BOOL:
+        return F.when(schema == "BOOLEAN", F.try_variant_get(x, "$", "boolean"))
+    if kind == S.UUID_LIST:
+        return F.when(schema.startswith("ARRAY"), F.try_variant_get(x, "$", "array<string>"))
+    if kind == S.JSON:
+        return F.when(_present(col), F.to_json(x))
+    raise ValueError(f"{col.name}: kind {kind} is not a payload column")
+
+
+def _fitting(col: S.Column) -> Column:
+    """The plain value in the column's type; NULL if it doesn't fit."""
+    plain, kind = F.col(plain_column(col)), col.kind
+    if kind == S.UUID:
+        return F.when(plain.rlike(UUID_PATTERN), F.lower(plain))
+    if kind == S.DELIVERY_KIND:
+        return F.when(plain == "Pickup", F.lit("P")).when(plain == "Delivery", F.lit("D"))
+    if kind == S.TEXT and col.length is not None:
+        return F.when(F.char_length(plain) <= col.length, plain)
+    if kind == S.INT:
+        return F.when(plain.between(_INT_MIN, _INT_MAX), plain.cast("int"))
+    if kind == S.DECIMAL:
+        fit = F.abs(plain) < F.lit(10 ** (col.precision - 2))
+        return F.when(fit, plain.cast(f"decimal({col.precision},2)"))
+    if kind == S.TIMESTAMP:
+        return parse_iso_timestamp(plain)
+    if kind == S.DATE:
+        return parse_iso_date(plain)
+    if kind == S.UUID_LIST:
+        fit = F.forall(plain, lambda e: F.coalesce(e.rlike(UUID_PATTERN), F.lit(False)))
+        return F.when(fit, F.transform(plain, lambda e: F.lower(e)))
+    return plain
+
+
 def with_members(rows: DataFrame, variant: str, columns: list[S.Column]) -> DataFrame:
-    """Add each member as a variant column, then its schema text, in two projections.
+    """Add each member's variant, typed value and unfit flag, step by step.
 
-    Keeping the extraction in its own projections lets every later
-    expression refer to small columns instead of repeating the extraction.
+    Every step is a projection of its own, so that the next one refers to its
+    columns: as one expression, a member would be extracted, matched and
+    converted again wherever its value or flag is used.
     """
-    rows = rows.select("*", *[member(F.col(variant), c.name).alias(member_column(c)) for c in columns])
-    return rows.select(
-        "*", *[F.schema_of_variant(F.col(member_column(c))).alias(schema_column(c)) for c in columns]
-    )
+    added = lambda name, make: [make(c).alias(name(c)) for c in columns]
+    rows = rows.select("*", *added(member_column, lambda c: member(F.col(variant), c.name)))
+    rows = rows.select("*", *added(schema_column, lambda c: F.schema_of_variant(F.col(member_column(c)))))
+    rows = rows.select("*", *added(plain_column, _plain))
+    rows = rows.select("*", *added(value_column, _fitting))
+    # Any text is a delivery kind, if an unknown one; it is then missing.
+    unfit = lambda c: F.lit(c.kind != S.DELIVERY_KIND) & _present(c) & F.col(value_column(c)).isNull()
+    return rows.select("*", *added(unfit_column, unfit))
 
 
 def typed_member(col: S.Column) -> Member:
-    """Present flag, typed value and unfit flag for one payload column.
+    """Typed value, unfit flag and JSON text for one payload column.
 
-    Reads the member and schema columns added by :func:`with_members`.
+    Reads the columns added by :func:`with_members`.
     """
-    x = F.col(member_column(col))
-    present = x.isNotNull() & ~F.is_variant_null(x)
-    schema = F.col(schema_column(col))
-    kind = col.kind
-
-    if kind == S.UUID:
-        text = _as_string(x, schema)
-        fit = text.rlike(UUID_PATTERN)
-        value = F.lower(text)
-    elif kind == S.TEXT or kind == S.DELIVERY_KIND:
-        text = F.when(schema == "STRING", F.try_variant_get(x, "$", "string")).otherwise(
-            F.to_json(x)
-        )
-        if kind == S.DELIVERY_KIND:
-            fit = F.lit(True)
-            value = F.when(text == "Pickup", F.lit("P")).when(text == "Delivery", F.lit("D"))
-        else:
-            fit = F.lit(True) if col.length is None else F.char_length(text) <= col.length
-            value = text
-    elif kind in (S.INT, S.DECIMAL):
-        number = F.when(is_number(schema), F.try_variant_get(x, "$", _WIDE_DECIMAL))
-        if kind == S.INT:
-            rounded = F.round(number, 0)
-            fit = rounded.between(_INT_MIN, _INT_MAX)
-            value = rounded.cast("int")
-        else:
-            rounded = F.round(number, 2)
-            fit = F.abs(rounded) < F.lit(10 ** (col.precision - 2))
-            value = rounded.cast(f"decimal({col.precision},2)")
-    elif kind == S.BOOL:
-        fit = schema == "BOOLEAN"
-        value = F.try_variant_get(x, "$", "boolean")
-    elif kind == S.TIMESTAMP:
-        parsed = parse_iso_timestamp(_as_string(x, schema))
-        fit = parsed.isNotNull()
-        value = parsed
-    elif kind == S.DATE:
-        parsed = parse_iso_date(_as_string(x, schema))
-        fit = parsed.isNotNull()
-        value = parsed
-    elif kind == S.UUID_LIST:
-        items = F.when(schema.startswith("ARRAY"), F.try_variant_get(x, "$", "array<string>"))
-        fit = items.isNotNull() & F.forall(
-            items, lambda e: F.coalesce(e.rlike(UUID_PATTERN), F.lit(False))
-        )
-        value = F.transform(items, lambda e: F.lower(e))
-    elif kind == S.JSON:
-        fit = F.lit(True)
-        value = F.to_json(x)
-    else:
-        raise ValueError(f"{col.name}: kind {kind} is not a payload column")
-
-    fit = F.coalesce(fit, F.lit(False))
-    unfit = present & ~fit
-    typed = F.when(present & fit, value)
+    x, value, unfit = (F.col(name(col)) for name in (member_column, value_column, unfit_column))
     if col.default is not None:
-        default = (
-            F.array().cast("array<string>")
-            if kind == S.UUID_LIST
-            else F.lit(col.default)
-        )
-        typed = F.when(~present, default).otherwise(typed)
-        present = F.lit(True) | present
-    return Member(present=present, value=typed, unfit=unfit, raw_json=F.to_json(x))
+        default = F.array().cast("array<string>") if col.kind == S.UUID_LIST else F.lit(col.default)
+        value = F.when(~unfit, F.coalesce(value, default))
+    return Member(value=value, unfit=unfit, raw_json=F.to_json(x))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
+from chainyard import schemas as S
 from chainyard.operators import staging as ST
 from tests.helpers import log, ts, uuid_of
 
@@ -129,3 +130,15 @@ def test_route_events_exact_case(spark):
     ])
     got = {r.event_id: r.target_table for r in ST.route_events(events).collect()}
     assert got == {1: "stg_orders", 2: None, 3: None}
+
+
+def test_every_member_is_matched_once_per_row(spark, capsys):
+    """A plan that repeats a column's pattern reads and matches the member again for each use."""
+    table = S.STAGING_BY_NAME["stg_orders"]
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        ST.unpack_lenient(log(spark, []), table).explain("cost")
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    optimized = capsys.readouterr().out.split("== Physical Plan ==")[0]
+    assert optimized.count("[0-9a-fA-F]{12}") == sum(c.kind == S.UUID for c in table.columns)
