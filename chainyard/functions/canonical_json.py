@@ -31,7 +31,16 @@ def canonical_json(text: Column) -> Column:
     """
     # A parsed object holds its members by name, and numbers without closing zeros.
     value = F.when(single_json_value(text), F.to_json(F.try_parse_json(text)))
+    return canonical_print(F.coalesce(value, text), value)
+
+
+def canonical_print(printed: Column, value: Column | None = None) -> Column:
+    """:func:`canonical_json` of a text that Spark printed from a parsed value, without parsing it again.
+
+    ``value`` is NULL where ``printed`` is no JSON value and stays as it is.
+    """
+    value = printed if value is None else value
     tokens = F.regexp_extract_all(value, F.lit(_TOKENS), 0)
     plain = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), _plain_number(t)).otherwise(t)), "")
-    canonical = F.when(value.rlike(_FROM_EXPONENT), plain).otherwise(F.coalesce(value, text))
+    canonical = F.when(value.rlike(_FROM_EXPONENT), plain).otherwise(printed)
     return F.nullif(canonical, F.lit("null"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainyard.functions.canonical_json import canonical_json
+from chainyard.functions.canonical_json import canonical_print
 from chainyard.functions.guards import fence
 from chainyard.functions.payload import is_number
 from chainyard.functions.text import single_json_value
@@ -28,7 +28,8 @@ def daily_profiles(log: DataFrame) -> DataFrame:
     value = F.when(F.col("payload_key").isNotNull(), F.try_element_at("members", F.col("payload_key")))
     fields = fence(fields.select("event_type", "payload_key", "day", value.alias("value")))
     number = F.when(is_number(F.schema_of_variant("value")), F.try_variant_get("value", "$", "double"))
-    fields = fence(fields.select("event_type", "payload_key", "day", canonical_json(F.to_json("value")).alias("text"), number.alias("number")))
+    fields = fence(fields.select("event_type", "payload_key", "day", F.to_json("value").alias("text"), number.alias("number")))
+    fields = fence(fields.withColumn("text", canonical_print(F.col("text"))))
     return fields.groupBy("event_type", "payload_key", "day").agg(
         F.count("*").alias("event_count"),
         F.count("text").alias("filled_count"),

@@ -61,3 +61,14 @@ def test_repeated_events_compare_by_value(spark):
     removed = {r.event_id: r.kept_event_id for r in repeated_events(table).collect()}
     assert removed == {2: 1, 12: 1, 7: 6, 11: 9}
     assert repeated_events(table.where(~F.col("event_id").isin(*removed))).isEmpty()
+
+
+def test_field_values_are_not_parsed_again(spark, capsys):
+    """Each payload is checked and parsed once; its fields' values come from there."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        daily_profiles(log(spark, [])).explain("cost")
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    optimized = capsys.readouterr().out.split("== Physical Plan ==")[0]
+    assert optimized.count("lengthOfJsonArray") == 2
