@@ -5,10 +5,11 @@ from __future__ import annotations
 import functools
 import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, normalizers
@@ -17,9 +18,12 @@ from chainyard.llm.tables import whole_texts
 
 #: What a model file writes for a space.
 SPACE = "▁"
-#: Words whose ids a task remembers, and texts between two that it compares with
-#: the original library.
-REMEMBERED, COMPARED_EVERY = 200_000, 500
+#: Words whose ids a task remembers, texts that it splits into words at once, and
+#: new words that it encodes at once.
+REMEMBERED, AT_ONCE, LEARNED_AT_ONCE = 200_000, 500, 1000
+
+# Appended to a model file: no space marker before the first word.
+_NO_PREFIX = b"\x1a\x02\x18\x00"
 
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _UNIGRAM, _BPE = 1, 2
@@ -58,6 +62,8 @@ class Codec:
 
     Supports unigram and BPE models, precompiled character maps, the space
     marker before the first word, and bytes for characters without a piece.
+    Every distinct word is also encoded by the original library; as no piece
+    goes on past a space, equal words make equal texts.
     """
 
     def __init__(self, model: bytes):
@@ -90,6 +96,7 @@ class Codec:
         self.engine = Tokenizer(core)
         mapped = [normalizers.Precompiled(rules[2][0])] if rules.get(2, [b""])[0] else []
         self.engine.normalizer = normalizers.Sequence([*mapped, normalizers.Replace(" ", SPACE)])
+        self.original = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_PREFIX)
         self.known: dict[str, bytes] = {}
         byte = lambda i: bytes([int(self.names[i][3:5], 16)])
         written = {_NORMAL: lambda i: self.names[i].replace(SPACE, " ").encode(), _BYTE: byte}
@@ -101,10 +108,18 @@ class Codec:
         words = [re.findall(" *[^ ]+| +", " " + t if self.prefix and t else t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({w for ws in words for w in ws if w not in self.known})
-        found = self.engine.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(new, found))
-        return [np.frombuffer(b"".join([self.known[w] for w in ws]), np.int32) for ws in words]
+        new = list(set().union(*words).difference(self.known))
+        for at in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[at : at + LEARNED_AT_ONCE])
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.int32) for ws in words]
+
+    def _learn(self, words: list[str]) -> None:
+        ids = [e.ids for e in self.engine.encode_batch_fast(words, add_special_tokens=False)]
+        expected = self.original.encode(words, num_threads=1)
+        if ids != expected:
+            word = next(w for w, i, e in zip(words, ids, expected) if i != e)
+            raise ValueError(f"the word {word!r} has other ids in the original library")
+        self.known.update(zip(words, [array("i", i).tobytes() for i in ids]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; control pieces have none, bytes join to characters."""
@@ -113,8 +128,8 @@ class Codec:
 
 
 @functools.lru_cache(maxsize=2)
-def codec(model: bytes) -> tuple[Codec, sentencepiece.SentencePieceProcessor]:
-    return Codec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+def codec(model: bytes) -> Codec:
+    return Codec(model)
 
 
 def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -122,29 +137,26 @@ def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``ids`` and ``round_trip``, one row for
     each input row; null text is empty and has no ids. A text that the
-    model's character map changes doesn't decode to itself. Of every
-    ``COMPARED_EVERY`` texts one is also encoded by the original library; a
-    difference stops the job.
+    model's character map changes doesn't decode to itself. A word with other
+    ids in the original library stops the job, in whichever text it stands.
     """
     with open(model_file, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, original = codec(shared.value)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(shared.value)
         for b in batches:
-            for at in range(0, len(b), COMPARED_EVERY):
-                part = b.iloc[at : at + COMPARED_EVERY]
-                texts = part["text"].to_list()
+            for at in range(0, b.num_rows, AT_ONCE):
+                part = b.slice(at, AT_ONCE)
+                texts = part.column("text").to_pylist()
                 ids = own.encode(texts)
-                if original.encode(texts[0]) != ids[0].tolist():
-                    raise ValueError(f"document {part['doc_id'].iloc[0]} has other ids in the original library")
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"].astype("Int64").array,
-                        "n_tokens": [len(i) for i in ids],
-                        "ids": ids,
-                        "round_trip": [own.decode(i.tolist()) == t for i, t in zip(ids, texts)],
-                    }
+                same = [own.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                sizes = np.array([len(i) for i in ids], np.int32)
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(sizes), lists, pa.array(same)],
+                    ["doc_id", "n_tokens", "ids", "round_trip"],
                 )
 
-    return whole_texts(docs).mapInPandas(run, "doc_id long, n_tokens int, ids array<int>, round_trip boolean")
+    return whole_texts(docs).mapInArrow(run, "doc_id long, n_tokens int, ids array<int>, round_trip boolean")

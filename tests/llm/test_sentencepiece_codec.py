@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import os
 
+import pytest
 import sentencepiece
 
 from chainyard.llm import sentencepiece_codec as codec
@@ -32,3 +34,17 @@ def test_every_row_comes_back(spark):
     assert {r.doc_id for r in got if not r.round_trip} == {4}  # it has the space marker itself
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert codec.encoded_documents(empty, model_file()).count() == 0
+
+
+def test_a_differing_word_is_found_in_any_text(spark, tmp_path):
+    """User-defined pieces aren't supported, and only the last text has one."""
+    model = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(["some plain words", "more words to learn from"] * 20), model_writer=model, vocab_size=50,
+        model_type="bpe", user_defined_symbols=["<sep>"], remove_extra_whitespaces=False, minloglevel=2,
+    )
+    (tmp_path / "small.model").write_bytes(model.getvalue())
+    docs = spark.createDataFrame([(i, "plain words") for i in range(20)] + [(20, "plain <sep> words")], "doc_id long, text string")
+    encoded = codec.encoded_documents(docs.coalesce(1), str(tmp_path / "small.model"))
+    with pytest.raises(Exception, match="original library"):
+        encoded.collect()
