@@ -42,17 +42,26 @@ class LenientBatch:
     """
 
     def __init__(self, events: DataFrame, folder: str, stored: TableGetter, names: list[str] | None = None):
-        self.events = events
         self.stored = stored
         self.folder = folder
-        # Tables whose event type occurs in the batch; the others are empty.
-        self.names = list(names) if names is not None else [t.name for t in S.STAGING]
+        self.names: list[str] = []
+        self._schemas: dict[str, T.StructType] = {}
+        self.add(events, events, names)
+
+    def add(self, new: DataFrame, events: DataFrame, names: list[str] | None = None) -> None:
+        """Unpack ``new`` events too; ``events`` are then all those of the batch.
+
+        ``names`` are the tables whose event type occurs among the new ones; the others get no rows.
+        """
+        self.events = events
+        names = [t.name for t in S.STAGING if names is None or t.name in names]
         with ThreadPoolExecutor(AT_ONCE) as pool:
-            self._schemas = dict(zip(self.names, pool.map(self._write, self.names)))
+            self._schemas |= dict(zip(names, pool.map(lambda name: self._write(new, name), names)))
+        self.names = [t.name for t in S.STAGING if t.name in self._schemas]
 
-    def _write(self, name: str) -> T.StructType:
-        rows = unpack_lenient(self.events, S.STAGING_BY_NAME[name])
-        rows.write.parquet(f"{self.folder}/{name}")
+    def _write(self, events: DataFrame, name: str) -> T.StructType:
+        rows = unpack_lenient(events, S.STAGING_BY_NAME[name])
+        rows.write.mode("append").parquet(f"{self.folder}/{name}")
         return rows.schema
 
     @property

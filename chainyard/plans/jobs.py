@@ -45,12 +45,13 @@ class StagingRun:
 
     ``violations`` holds every finding (check, table_name, source_event_id,
     column_name, detail) as a written table; ``counts`` their number by check
-    and table.
+    and table. ``refused`` are the events of such a run, for the next one.
     """
 
     rows: dict[str, int]
     violations: DataFrame
     counts: dict[tuple[str, str], int]
+    refused: PendingBatch | None = None
 
 
 class StagingRejected(Exception):
@@ -180,40 +181,63 @@ class PendingBatch:
     """All pending events, unpacked once and numbered as a staging run.
 
     The pending set is written to a scratch folder partitioned by event type,
-    so it cannot change while the tables it is compared with grow.
+    so it cannot change while the tables it is compared with grow. After a
+    refused run :meth:`grow` adds what was logged since, so that events which
+    stay pending for many runs are unpacked only once.
     """
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
         self.scratch = fresh_folder(wh.spark, "pending")
-        # Taken before the pending set is listed: a batch appended in between is
-        # then simply a candidate again next run.
-        self.covered, self.run = wh.mark().max_event_id, wh.staged_mark()[1] + 1
-        pending = pending_events(wh)
-        pending.write.partitionBy("event_type").parquet(f"{self.scratch}/events")
+        self.parts, self.covered, self.run = 0, 0, wh.staged_mark()[1] + 1
+        self.batch: Q.LenientBatch | None = None
+        self._add(lambda: pending_events(wh))
+
+    def grow(self) -> bool:
+        """Add the events logged since; False if any run staged events since, which calls for a new batch."""
+        if self.wh.staged_mark()[1] + 1 != self.run or self.wh.staged_after(self.run - 1) is not None:
+            return False
+        if self.wh.mark().max_event_id > self.covered:
+            since = self.covered
+            self._add(lambda: self.wh.event_log(after=since).filter(F.col("event_type").isin(*S.STAGED_EVENT_TYPES)))
+        return True
+
+    def _add(self, pending: Callable[[], DataFrame]) -> None:
+        # Taken before the events are listed: those of a log batch appended in between are left to the next run.
+        self.covered = self.wh.mark().max_event_id
+        new = pending().filter(F.col("event_id") <= F.lit(self.covered))
+        folder = f"{self.scratch}/events/part={self.parts}"
+        new.write.partitionBy("event_type").parquet(folder)
+        self.parts += 1
         # The schema is given since an empty pending set leaves no file to take it from.
-        self.events = wh.spark.read.schema(pending.schema).parquet(f"{self.scratch}/events").select(*pending.columns)
-        present = {n.removeprefix("event_type=") for n in wh.fs.names(f"{self.scratch}/events")}
+        read = self.wh.spark.read.schema(new.schema)
+        added, self.events = (read.parquet(f).select(*new.columns) for f in (folder, f"{self.scratch}/events"))
+        present = {n.removeprefix("event_type=") for n in self.wh.fs.names(folder)}
         names = [t.name for t in S.STAGING if t.event_type in present]
-        self.batch = Q.LenientBatch(self.events, f"{self.scratch}/unpacked", wh.read_append, names)
+        if self.batch is None:
+            self.batch = Q.LenientBatch(added, f"{self.scratch}/unpacked", self.wh.read_append, names)
+        else:
+            self.batch.add(added, self.events, names)
 
     def record(self, waiting: DataFrame) -> None:
         """Record the run as complete, but for ``waiting`` events."""
         self.wh.record_staged(self.covered, self.run, waiting.filter(F.col("event_id") <= F.lit(self.covered)))
 
 
-def try_staging(wh: Warehouse, dims: TableGetter | None = None) -> StagingRun:
+def try_staging(wh: Warehouse, dims: TableGetter | None = None, refused: PendingBatch | None = None) -> StagingRun:
     """Stage all pending events, or none if any breaks a rule.
 
     All five checks read the batch's files. Without findings the rows are
-    written beside their tables and then published, parents first.
+    written beside their tables and then published, parents first. With the
+    ``refused`` events of an earlier run only later ones are unpacked; all
+    are checked again.
     """
-    pending = PendingBatch(wh)
-    batch, scratch, names = pending.batch, pending.scratch, pending.batch.names
-    found = Q.violations(batch, dims or wh.table, f"{scratch}/violations")
+    pending = refused if refused is not None and refused.grow() else PendingBatch(wh)
+    batch, names = pending.batch, pending.batch.names
+    found = Q.violations(batch, dims or wh.table, fresh_folder(wh.spark, "violations"))
     counts = {(r["check"], r["table_name"]): r["count"] for r in found.groupBy("check", "table_name").count().collect()}
     if counts:
-        return StagingRun({}, found, counts)
+        return StagingRun({}, found, counts, pending)
 
     with ThreadPoolExecutor(Q.AT_ONCE) as pool:
         written = dict(zip(names, pool.map(lambda name: wh.write_hidden(name, batch.staged(name)), names)))

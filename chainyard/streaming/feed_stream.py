@@ -89,8 +89,12 @@ def stream_events(
         if not names and wh.mark().max_event_id > wh.staged_mark()[0]:
             stage("no daily file")
 
+    refused: J.PendingBatch | None = None
+
     def stage(label: str) -> None:
-        staged = J.try_staging(wh, dims)
+        nonlocal refused
+        staged = J.try_staging(wh, dims, refused)
+        refused = staged.refused
         if staged.counts:
             report.rejected_batches.append(f"{label}: {J.StagingRejected(staged)}")
 

@@ -13,6 +13,7 @@ import pytest
 
 from chainyard import schemas as S
 from chainyard.operators import marts as M
+from chainyard.operators import quality as Q
 from chainyard.plans import jobs as J
 from chainyard.session import fresh_folder
 from chainyard.sources.tables import InputFolder
@@ -201,6 +202,23 @@ def test_key_already_stored_is_rejected(spark):
     assert J.try_staging(wh, _dims(spark)).counts == {("primary_key", "stg_orders"): 1}
 
 
+def test_refused_events_are_unpacked_once_and_staged_with_what_they_lacked(spark, monkeypatch):
+    wh = _seeded(spark, [(1, "2024-01-01T00:00:00Z", "BackorderCreated", {"order_id": uuid_of(1)})])
+    unpacked, unpack = [], Q.unpack_lenient
+
+    def noted(events, table):
+        unpacked.extend(r.event_id for r in events.where(events.event_type == table.event_type).collect())
+        return unpack(events, table)
+
+    monkeypatch.setattr(Q, "unpack_lenient", noted)
+    first = J.try_staging(wh, _dims(spark))
+    assert first.counts == {("foreign_key", "stg_backorders"): 1}
+    wh.append_log(log(spark, [(2, "2024-01-02T00:00:00Z", "SalesOrderCreated", ORDER)]))
+    second = J.try_staging(wh, _dims(spark), first.refused)
+    assert not second.counts and second.rows == {"stg_orders": 1, "stg_backorders": 1}
+    assert unpacked == [1, 2] and not first.refused.grow()
+
+
 def test_versions_of_a_group_become_current_together(spark):
     wh = _seeded(spark, [(1, "2024-01-01T00:00:00Z", "SalesOrderCreated", ORDER)])
     dims = _dims(spark)
