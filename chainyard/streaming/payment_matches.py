@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import uuid
 from dataclasses import replace
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chainyard import schemas as S
 from chainyard.operators.staging import unpack
+from chainyard.sources.warehouse import FileSystem
 
 MATCHED, WAITED, UNMATCHED = "matched", "waited", "unmatched"
 
@@ -20,89 +19,83 @@ _INVOICES, _PAYMENTS = S.STAGING_BY_NAME["stg_invoices"], S.STAGING_BY_NAME["stg
 # A payment without invoice id can't be staged, but is money received: it stays in the list of matches.
 _PAYMENTS = replace(_PAYMENTS, columns=tuple(replace(c, required=False) for c in _PAYMENTS.columns))
 
-_ROW = "source_event_id long, invoice_id string, amount long, invoice_event_id long, outcome string, open_amount long"
-#: Of an invoice id: the invoice's event and amount, what is paid so far, and the payments that wait with what was paid by then.
-_STATE = "invoice_event_id long, invoiced long, paid long, waiting array<long>, amounts array<long>, totals array<long>"
-
-
-def _cents(amount: str) -> Column:
-    return (F.col(amount) * 100).cast("bigint").alias("cents")
-
-
-def _money(cents: str, kind: str) -> Column:
-    return (F.col(cents).cast("decimal(20,0)") / 100).cast(kind).alias(cents)
-
-
-def _matches(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows for the payments of one invoice id in a batch, and for those whose wait ends with it."""
-    invoice, invoiced, paid, *lists = state.get if state.exists else (None, None, 0, [], [], [])
-    waiting = list(zip(*lists))
-    known, rows = len(waiting), []
-
-    def row(event: int, amount: int | None, total: int, outcome: str) -> None:
-        left = None if invoiced is None else invoiced - total
-        rows.append((event, invoice_id, amount, invoice, outcome, left))
-
-    events = pd.concat(batches).astype(object).sort_values("event_id")
-    invoice_id = events["invoice_id"].iloc[0]
-    for event, is_invoice, cents in zip(events["event_id"], events["is_invoice"], events["cents"]):
-        cents = None if pd.isna(cents) else int(cents)
-        if not is_invoice:
-            paid += cents or 0
-            if invoice is None:
-                waiting.append((int(event), cents, paid))
-            else:
-                row(int(event), cents, paid, MATCHED)
-        elif invoice is None:
-            invoice, invoiced = int(event), cents
-            for payment in waiting:
-                row(*payment, WAITED)
-            waiting = []
-    for payment in waiting[known:]:
-        row(*payment, UNMATCHED)
-    if invoice_id is not None:
-        state.update((invoice, invoiced, paid, *([list(part) for part in zip(*waiting)] or [[], [], []])))
-    if rows:
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in _ROW.split(", ")], dtype=object)
-
-
-def payment_matches(events: DataFrame) -> DataFrame:
-    """A stream of matches from a stream of log events that arrive in order of their ids.
-
-    A payment whose invoice is there gives one row. One that comes first gives
-    an 'unmatched' row, and a 'waited' one when its invoice arrives, however
-    much later. ``open_amount`` is what the invoice lacks after the payment.
-    Of several invoices with one id the first counts. The state kept for an
-    invoice id is a few numbers, and three for each payment that waits.
+_RECEIVED = "event_id long, invoice_id string, is_invoice boolean, amount decimal(14,2), batch long"
+
+
+def received(events: DataFrame) -> DataFrame:
+    """The payments and invoices among log events: event, invoice id, which of both, and amount."""
+
+    def rows(table: S.StagingTable, is_invoice: bool) -> DataFrame:
+        amount = F.col("amount").cast("decimal(14,2)").alias("amount")
+        return unpack(events, table).select(
+            F.col("source_event_id").alias("event_id"), "invoice_id", F.lit(is_invoice).alias("is_invoice"), amount
+        )
+
+    return rows(_PAYMENTS, False).unionByName(rows(_INVOICES, True).where("invoice_id IS NOT NULL"))
+
+
+def payment_matches(rows: DataFrame, batch: int) -> DataFrame:
+    """What a batch changes: a row for each of its payments, and for earlier ones whose wait ends with it.
+
+    ``rows`` are all payments and invoices received up to this ``batch``. Only
+    those of invoice ids that occur in it are looked at. ``open_amount`` is
+    what the invoice lacks after the payment. Of several invoices with one id
+    the first counts.
     """
-    payments = unpack(events, _PAYMENTS).select(
-        F.col("source_event_id").alias("event_id"), "invoice_id", F.lit(False).alias("is_invoice"), _cents("amount")
+    is_new = F.col("batch") == batch
+    touched = rows.where(is_new).select("invoice_id").distinct()
+    known = rows.where("invoice_id IS NOT NULL").join(touched, "invoice_id", "left_semi")
+    account = Window.partitionBy("invoice_id")
+    so_far = account.orderBy("event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    payment = F.when(~F.col("is_invoice"), F.col("amount"))
+    first = F.min(F.when(F.col("is_invoice"), F.struct("event_id", "amount", "batch"))).over(account)
+    known = known.withColumns({"invoice": first, "paid": F.coalesce(F.sum(payment).over(so_far), F.lit(0))})
+    known = known.where(~F.col("is_invoice") & (is_new | F.coalesce(F.col("invoice.batch") == batch, F.lit(False))))
+    outcome = F.when(F.col("invoice").isNull(), UNMATCHED).when(F.col("invoice.event_id") < F.col("event_id"), MATCHED).otherwise(WAITED)
+    found = _matches(known, F.col("invoice.event_id"), outcome, F.col("invoice.amount") - F.col("paid"))
+    # Payments without invoice id have no account: no task gathers them.
+    none = F.lit(None)
+    return found.unionByName(_matches(rows.where(is_new & F.col("invoice_id").isNull()), none, F.lit(UNMATCHED), none))
+
+
+def _matches(payments: DataFrame, invoice: Column, outcome: Column, open_amount: Column) -> DataFrame:
+    return payments.select(
+        F.col("event_id").alias("source_event_id"), "invoice_id", F.col("amount").cast("decimal(12,2)").alias("amount"),
+        invoice.cast("bigint").alias("invoice_event_id"), outcome.alias("outcome"), open_amount.cast("decimal(14,2)").alias("open_amount"),
     )
-    invoices = unpack(events, _INVOICES).where("invoice_id IS NOT NULL").select(
-        F.col("source_event_id").alias("event_id"), "invoice_id", F.lit(True).alias("is_invoice"), _cents("amount")
-    )
-    # A payment without invoice id is a group of its own, which keeps no state.
-    key = F.coalesce("invoice_id", F.concat(F.lit("event "), F.col("event_id")))
-    found = (
-        payments.unionByName(invoices)
-        .withColumn("key", key)
-        .groupBy("key")
-        .applyInPandasWithState(_matches, _ROW, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    return found.withColumns({"amount": _money("amount", "decimal(12,2)"), "open_amount": _money("open_amount", "decimal(14,2)")})
 
 
 def match_arrived_payments(events: DataFrame, matches: str, checkpoint: str) -> StreamingQuery:
     """Match all that has arrived since the last run with this ``checkpoint``, adding rows to the folder ``matches``.
 
+    Events arrive in order of their ids. A payment whose invoice is there
+    gives one row. One that comes first gives an 'unmatched' row, and a
+    'waited' one when its invoice arrives, however much later. What was
+    received is kept beside the checkpoint as a table, not in memory.
+
     A run that stops half way is taken up again by the next one; no payment is lost or repeated.
     """
-    found = payment_matches(events).writeStream.format("parquet").outputMode("append")
-    return found.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(matches)
+    spark = events.sparkSession
+    fs, kept = FileSystem(spark), f"{checkpoint}/received"
+
+    def add(rows: DataFrame, folder: str, batch: int) -> None:
+        """Add a batch in one step, unless a stopped run did so already."""
+        if not fs.exists(f"{folder}/batch={batch}"):
+            hidden = f"{folder}/_tmp-{uuid.uuid4().hex}"
+            rows.write.parquet(hidden)
+            fs.rename(hidden, f"{folder}/batch={batch}")
+
+    def match(new: DataFrame, batch: int) -> None:
+        add(new, kept, batch)
+        rows = spark.read.schema(_RECEIVED).parquet(kept).where(F.col("batch") <= batch)
+        add(payment_matches(rows, batch), matches, batch)
+
+    found = received(events).writeStream.foreachBatch(match)
+    return found.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def latest_matches(matches: DataFrame) -> DataFrame:
     """One row per payment: its match, or 'unmatched' as long as it waits."""
-    others = [c for c in matches.columns if c != "source_event_id"]
+    others = [c for c in matches.columns if c not in ("source_event_id", "batch")]
     latest = F.max_by(F.struct(*others), F.col("outcome") != UNMATCHED).alias("latest")
     return matches.groupBy("source_event_id").agg(latest).select("source_event_id", "latest.*")

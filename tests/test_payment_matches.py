@@ -9,6 +9,7 @@ import pytest
 
 from chainyard import schemas as S
 from chainyard.session import fresh_folder
+from chainyard.sources.warehouse import FileSystem
 from chainyard.streaming.payment_matches import latest_matches, match_arrived_payments
 from tests.helpers import log, uuid_of
 
@@ -53,3 +54,24 @@ def test_matches_do_not_depend_on_batches(spark, cuts):
     wanted = plain(rows)
     assert sorted(got) == sorted(wanted)
     assert {"matched", "waited", "unmatched"} == {r[4] for r in wanted}
+
+
+def test_a_stopped_run_is_completed_without_state_in_memory(spark):
+    landing, matches, checkpoint = (fresh_folder(spark, name) for name in ("landing", "matches", "progress"))
+    fs = FileSystem(spark)
+
+    def deliver(first, kind, amount):
+        payload = {"invoice_id": uuid_of(7, 5), "order_id": uuid_of(1), "amount": amount}
+        log(spark, [(first, "2024-01-01T00:00:00Z", kind, payload)]).coalesce(1).write.mode("append").parquet(landing)
+        query = match_arrived_payments(spark.readStream.schema(S.EVENT_LOG_SCHEMA).parquet(landing), matches, checkpoint)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+
+    deliver(1, "PaymentReceived", 30)
+    # As if the run had stopped after its rows were written, before the stream noted so.
+    fs.rename(f"{checkpoint}/commits/0", f"{checkpoint}/commits/_0")
+    deliver(2, "PaymentReceived", 50)
+    deliver(3, "InvoiceCreated", 100)
+    assert spark.read.parquet(matches).count() == 4
+    found = latest_matches(spark.read.parquet(matches)).orderBy("source_event_id").collect()
+    assert [(r["source_event_id"], r["outcome"], r["open_amount"]) for r in found] == [(1, "waited", 70), (2, "waited", 20)]
