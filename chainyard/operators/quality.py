@@ -26,6 +26,7 @@ from chainyard.operators.staging import (
     union_all,
     unpack_lenient,
 )
+from chainyard.session import written
 
 TableGetter = Callable[[str], DataFrame]
 #: Tables of a batch that are unpacked or appended at the same time.
@@ -91,8 +92,9 @@ def check_primary_key(batch: LenientBatch, stored: TableGetter) -> DataFrame:
     """Staging keys repeated within the batch or already stored.
 
     One row per table and lower-cased key value, with its batch row count
-    and whether stored rows hold it. Stored keys are first narrowed to the
-    batch's keys (an inner join), so only matching keys leave the stored side.
+    and whether stored rows hold it. The batch's keys are counted once and
+    written. Stored keys are first narrowed to those (an inner join), so only
+    matching keys leave the stored side.
     """
     keyed = [t for t in batch.tables if t.key]
     if not keyed:
@@ -105,8 +107,8 @@ def check_primary_key(batch: LenientBatch, stored: TableGetter) -> DataFrame:
             for t in keyed
         ]
     ).where(F.col("key_value").isNotNull())
-    counts = batch_keys.groupBy("table_name", "key_value").agg(
-        F.count(F.lit(1)).cast("bigint").alias("batch_count")
+    counts = written(
+        batch_keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).cast("bigint").alias("batch_count")), "batch-keys"
     )
     stored_keys = union_all(
         [
@@ -133,8 +135,9 @@ def check_foreign_key(batch: LenientBatch, stored: TableGetter, dims: TableGette
     """Batch references (non-NULL) with no parent in dimensions, stored staging or the batch.
 
     All references of all tables become one long table of (parent, value).
-    Its distinct values are compared with the parents' keys, and only values
-    without a parent, few if any, are looked up among the references again.
+    One count over it and the keys of the batch and the dimensions leaves the
+    values that neither has. Only those are looked up in stored staging, and
+    only what is missing there too, little if anything, among the references.
     """
     frames = []
     for t in batch.tables:
@@ -159,25 +162,22 @@ def check_foreign_key(batch: LenientBatch, stored: TableGetter, dims: TableGette
     if not frames:
         return _empty(batch, "table_name string, source_event_id bigint, column_name string, value string")
     refs = union_all(frames).where(F.col("value").isNotNull())
-    parents = []
-    for parent in sorted({p for t in batch.tables for _, p, _ in S.references_of(t)}):
+    asked = sorted({p for t in batch.tables for _, p, _ in S.references_of(t)})
+
+    def keys(parent: str, rows: DataFrame) -> DataFrame:
         key = S.DIMENSION_KEYS.get(parent) or S.STAGING_BY_NAME[parent].key
-        if parent in S.DIMENSIONS:
-            sources = [dims(parent)]
-        else:
-            sources = [stored(parent)] + ([batch.get(parent)] if parent in batch.names else [])
-        for src in sources:
-            parents.append(src.select(F.lit(parent).alias("parent"), F.col(key).alias("value")))
-    # Inner and outer joins (not semi or anti joins) keep Catalyst from
-    # copying the other side into every branch of these unions.
-    wanted = refs.select("parent", "value").distinct()
-    known = (
-        union_all(parents)
-        .join(wanted, ["parent", "value"], "inner")
-        .distinct()
-        .withColumn("_known", F.lit(True))
-    )
-    missing = wanted.join(known, ["parent", "value"], "left").where(F.col("_known").isNull()).drop("_known")
+        return rows.select(F.lit(parent).alias("parent"), F.col(key).alias("value"))
+
+    near = [keys(p, dims(p) if p in S.DIMENSIONS else batch.get(p)) for p in asked if p in S.DIMENSIONS or p in batch.names]
+    values = [refs.select("parent", "value", F.lit(False).alias("held"))] + [k.withColumn("held", F.lit(True)) for k in near]
+    missing = union_all(values).groupBy("parent", "value").agg(F.bool_or("held").alias("held")).where("NOT held").drop("held")
+    # Written, so that the joins know how little is left.
+    missing = written(missing, "missing-parents")
+    far = [keys(p, stored(p)) for p in asked if p not in S.DIMENSIONS]
+    if far:
+        # An inner join first: a small remainder is sent to the stored keys, which then stay where they are.
+        found = union_all(far).join(missing, ["parent", "value"]).distinct()
+        missing = written(missing.join(found, ["parent", "value"], "left_anti"), "missing-parents")
     return refs.join(missing, ["parent", "value"]).select("table_name", "source_event_id", "column_name", "value")
 
 
@@ -241,7 +241,7 @@ def repeated_key_events(batch: LenientBatch, stored: TableGetter) -> DataFrame:
     keyed = [t for t in batch.tables if t.key]
     if not keyed:
         return _empty(batch, columns)
-    reported = check_primary_key(batch, stored).select("table_name", "key_value", "already_stored")
+    reported = written(check_primary_key(batch, stored).select("table_name", "key_value", "already_stored"), "reported-keys")
     holders = union_all([
         batch.get(t.name).select(
             F.lit(t.name).alias("table_name"), F.lit(t.key).alias("column_name"), "source_event_id",

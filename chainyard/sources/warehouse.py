@@ -128,7 +128,8 @@ class Warehouse:
         if folders:
             df = self.spark.read.schema(schema).parquet(*[f"{self.path(table)}/{f}" for f in folders])
         else:
-            df = self.spark.createDataFrame([], schema)
+            # The limit tells the optimizer that nothing comes from here.
+            df = self.spark.createDataFrame([], schema).limit(0)
         return df.select(*schema.fieldNames())
 
     def write_hidden(self, table: str, df: DataFrame) -> tuple[str, int]:

@@ -100,3 +100,18 @@ def test_nothing_pending(spark):
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
     wh.create_tables()
     assert stage_with_quarantine(wh, dims(spark)).isEmpty()
+
+
+def test_only_missing_parents_are_looked_up_among_the_references(spark):
+    rows = events(spark, 1, [order(1, customer_id="C-1"), load(1, of=1), load(2, of=8), load(3, of=9), delivery(1, of=3)])
+    stored = {"stg_orders": spark.createDataFrame([(uuid_of(8, ORDER),)], "order_id string")}
+
+    def get(name):
+        return stored.get(name, spark.createDataFrame([], S.STAGING_BY_NAME[name].schema()))
+
+    names = ["stg_orders", "stg_loads", "stg_delivery_events"]
+    found = Q.check_foreign_key(Q.LenientBatch(rows, fresh_folder(spark, "unpacked"), get, names), get, dims(spark))
+    assert [tuple(r) for r in found.collect()] == [("stg_loads", 4, "order_id", uuid_of(9, ORDER))]
+    # The references are read, but neither sorted nor dealt out again.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
